@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 from orderlake.operators.marts import ranked_top
 
-NOT_FUTURE = ~F.array_contains(F.col("dq_flags"), S.FUTURE_DATED)
+def not_future() -> Column:
+    """Rows without the future-dated flag: order dates past the run date would distort trends."""
+    return ~F.array_contains(F.col("dq_flags"), S.FUTURE_DATED)
 
 
 def _d(d: dt.date | str) -> Column:
@@ -179,7 +181,7 @@ def _fill_periods(per: DataFrame, keys: list[str], value: str, grain: str) -> Da
 
 def sales_velocity(silver: DataFrame, grain: str = "week") -> DataFrame:
     """Units per state, product and week (Monday start) or month, with the change from the period before."""
-    lines = silver.where(F.col("shipping_state").isNotNull() & NOT_FUTURE)
+    lines = silver.where(F.col("shipping_state").isNotNull() & not_future())
     per = lines.groupBy("shipping_state", "product_name", _period_start(grain).alias("period")).agg(
         F.sum("quantity").alias("units")
     )
@@ -353,7 +355,7 @@ def top_products(silver: DataFrame, start, end, n: int = 5) -> DataFrame:
 
 def product_state_trend(silver: DataFrame, product: str) -> DataFrame:
     """One product's states ranked by revenue, with month-over-month revenue change, gaps filled."""
-    lines = silver.where((F.col("product_name") == product) & F.col("shipping_state").isNotNull() & NOT_FUTURE)
+    lines = silver.where((F.col("product_name") == product) & F.col("shipping_state").isNotNull() & not_future())
     per = lines.groupBy("shipping_state", F.trunc("order_date", "month").alias("period")).agg(
         F.sum("revenue").alias("revenue")
     )
@@ -507,7 +509,7 @@ def trending_products(silver: DataFrame, as_of, days: int = 28) -> DataFrame:
 def dormant_products(silver: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Products whose last (non-future) sale is more than ``days`` before ``as_of``."""
     a = _d(as_of)
-    last = silver.where(NOT_FUTURE).groupBy("product_name").agg(F.max("order_date").alias("last_sold_date"))
+    last = silver.where(not_future()).groupBy("product_name").agg(F.max("order_date").alias("last_sold_date"))
     return last.where(F.col("last_sold_date") < F.date_sub(a, days)).withColumn(
         "days_since", F.datediff(a, F.col("last_sold_date")).cast("int")
     )
@@ -516,7 +518,7 @@ def dormant_products(silver: DataFrame, as_of, days: int = 30) -> DataFrame:
 def underperforming_stores(silver: DataFrame, ratio: float = 1.0) -> DataFrame:
     """Stores whose revenue per active day is below ``ratio`` times the median store's."""
     per = (
-        silver.where(NOT_FUTURE)
+        silver.where(not_future())
         .groupBy("store_name")
         .agg(_money(F.sum("revenue")).alias("revenue"), F.count_distinct("order_date").alias("active_days"))
         .withColumn("revenue_per_day", _ratio(F.col("revenue"), F.col("active_days")))

@@ -66,14 +66,23 @@ def run_dq_for_load(
     )
 
 
-def backfill_dq(spark: SparkSession, layers: Layers, as_of: dt.date, now: dt.datetime) -> DataFrame:
-    """Validate every raw load in one pass, as if loaded one by one oldest first; return accepted rows.
+def backfill_dq(
+    spark: SparkSession,
+    layers: Layers,
+    as_of: dt.date,
+    now: dt.datetime,
+    load_dates: list[dt.date] | None = None,
+) -> DataFrame:
+    """Validate raw loads in one pass, as if loaded one by one oldest first; return accepted rows.
 
-    Silver and dead-letter partitions of every raw load date are replaced in one write each.
+    All raw loads by default, or only ``load_dates``.  Silver and dead-letter partitions of
+    those loads are replaced in one write each.
     """
     raw = _with_row_ids(read_layer(spark, layers, "raw_orders"))
+    if load_dates is not None:
+        raw = raw.where(F.col("load_date").isin(list(load_dates)))
     silver = read_layer(spark, layers, "silver_orders")
-    loads = loads_present(raw.select("load_date"))
+    loads = sorted(load_dates) if load_dates is not None else loads_present(raw.select("load_date"))
     staged = _checkpointed(
         spark, stage(raw, silver.where(~F.col("load_date").isin(loads)), as_of, raw_history=True)
     )
