@@ -12,7 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from orderlake.sources.layers import Layers, copy_into_layer, create_layer_tables
+from orderlake.sources.layers import Layers, copy_into_layer, create_layer_tables, run_concurrently
 from orderlake.sources.tables import fresh_dir, read_table, table_path
 
 
@@ -27,7 +27,10 @@ def layers_from_tables(
     copy = list(copy)
     paths = {name: table_path(root, name) for name in read_in_place if name not in copy}
     layers = Layers(root=fresh_dir(spark, label), paths=paths)
-    for name in copy:
-        copy_into_layer(spark, read_table(spark, root, name), layers, name)
+    run_concurrently([_copier(spark, root, layers, name) for name in copy])
     create_layer_tables(spark, layers)
     return layers
+
+
+def _copier(spark: SparkSession, root: str, layers: Layers, name: str):
+    return lambda: copy_into_layer(spark, read_table(spark, root, name), layers, name)

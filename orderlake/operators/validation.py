@@ -12,7 +12,8 @@ Two reasons look beyond the row:
   blank order id holding a third of a load) from landing on a single task.
 * ``duplicate_order_id_seen_previously``: the order id is held by silver under another load
   date, or by a raw record of an earlier load that passes the other eight rules.  One
-  grouped aggregate per order id feeds one join; blank ids never qualify and bypass it.
+  grouped aggregate per order id feeds one join; blank ids never qualify and are salted
+  so they cannot gather in one join partition.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from orderlake.sources.tables import ROW_ID
 
 TYPED = "_typed"
 EARLY_REASONS = "_early_reasons"
+# Buckets over which records with a blank order id are spread in the cross-load join.
+BLANK_ID_SALT = 4096
 
 
 def typed_values(raw: DataFrame | None = None) -> dict[str, Column]:
@@ -130,38 +133,52 @@ def ensure_row_id(raw: DataFrame) -> DataFrame:
     return raw.withColumn(ROW_ID, F.struct(F.lit(0).cast("long").alias("file"), F.monotonically_increasing_id().alias("row")))
 
 
-def first_in_group_ids(raw: DataFrame) -> DataFrame:
-    """Row id of the first record of each ``(load_date, order_id, raw product_name)`` group.
+def first_records(raw: DataFrame) -> DataFrame:
+    """The first record of each ``(load_date, order_id, raw product_name)`` group, whole.
 
     Records order by ``loaded_at``, ``source_file``, then the 13 raw fields ascending with
-    NULL first; the row id settles exact copies, which are interchangeable.
+    NULL first; the row id settles exact copies, which are interchangeable.  The grouped
+    ``min`` combines map-side, so a hot group costs no more than any other.
     """
     ordering = F.struct(
         *[F.col(c) for c in ["loaded_at", "source_file", *S.CSV_FIELDS]],
-        F.col(ROW_ID).alias("id"),
+        F.col(ROW_ID).alias("_id"),
     )
-    return raw.groupBy("load_date", "order_id", "product_name").agg(F.min(ordering)["id"].alias(ROW_ID))
+    firsts = raw.groupBy("load_date", "order_id", "product_name").agg(F.min(ordering).alias("_f"))
+    return firsts.select("load_date", "_f.*")
+
+
+def first_in_group_ids(raw: DataFrame) -> DataFrame:
+    """Row id of the first record of each group (see ``first_records``)."""
+    return first_records(raw).select(F.col("_id").alias(ROW_ID))
+
 
+def mark_in_file_duplicates(raw: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+    """Add ``_in_file_dup``: true for every record that is not first in its group.
 
-def mark_in_file_duplicates(raw: DataFrame) -> DataFrame:
-    """Add ``_in_file_dup``: true for every record that is not first in its group."""
-    firsts = first_in_group_ids(raw).select(ROW_ID, F.lit(True).alias("_first"))
-    return raw.join(firsts, ROW_ID, "left").withColumn("_in_file_dup", F.col("_first").isNull()).drop("_first")
+    The firsts are marked through an equi-join on the row id, a key with no hot values.
+    """
+    firsts = first_records(raw) if firsts is None else firsts
+    marks = firsts.select(F.col("_id").alias(ROW_ID), F.lit(True).alias("_first"))
+    return raw.join(marks, ROW_ID, "left").withColumn("_in_file_dup", F.col("_first").isNull()).drop("_first")
 
 
 def _valid_id() -> Column:
     return F.col("order_id").isNotNull() & (F.col("order_id") != "")
 
 
-def order_id_history(staged: DataFrame | None, silver: DataFrame | None) -> DataFrame:
-    """Per order id: first raw load with a row clean on the first eight rules, silver's load range.
+def order_id_history(firsts: DataFrame | None, silver: DataFrame | None) -> DataFrame:
+    """Per order id: first raw load with a record clean on the first eight rules, and silver's load range.
 
-    One grouped aggregate over the union, so each side is pre-aggregated before the shuffle.
+    A record is clean on the first eight rules only if it is first in its group and passes
+    the seven row rules, so the group firsts (``first_records``) suffice and the raw rows
+    need not be joined first.  One grouped aggregate over the union pre-aggregates both sides.
     """
     parts = []
-    if staged is not None:
+    if firsts is not None:
+        clean = with_typed(firsts).where(_valid_id() & (F.size(_codes(row_rules())) == 0))
         parts.append(
-            staged.where(_valid_id() & (F.size(EARLY_REASONS) == 0)).select(
+            clean.select(
                 "order_id",
                 F.col("load_date").alias("clean_load"),
                 F.lit(None).cast("date").alias("silver_load"),
@@ -205,7 +222,9 @@ def stage(
     what processing the loads one by one, oldest first, produces.  Without it only silver
     counts, as when a single load is validated on its own.
     """
-    base = mark_in_file_duplicates(with_typed(ensure_row_id(raw)))
+    raw = ensure_row_id(raw)
+    firsts = first_records(raw)
+    base = mark_in_file_duplicates(with_typed(raw), firsts)
     early = _codes(row_rules() + [(S.DUPLICATE_IN_FILE, F.col("_in_file_dup"))])
     base = base.withColumn(EARLY_REASONS, early).withColumn("dq_flags", _codes(flag_rules(as_of)))
 
@@ -213,10 +232,14 @@ def stage(
     if not raw_history and silver is None:
         tagged = base.select("*", *[F.lit(None).cast("date").alias(c) for c in hist_cols])
     else:
-        history = order_id_history(base if raw_history else None, silver)
-        valid = base.where(_valid_id()).join(history, "order_id", "left")
-        blank = base.where(~_valid_id()).select("*", *[F.lit(None).cast("date").alias(c) for c in hist_cols])
-        tagged = valid.unionByName(blank)
+        history = order_id_history(firsts if raw_history else None, silver)
+        # Blank ids never qualify; they get a spread-out key that matches nothing, so they
+        # neither form a hot join partition nor need a separate branch.
+        valid = _valid_id()
+        salt = F.concat(F.lit("blank-"), F.pmod(F.xxhash64(F.col(ROW_ID)), F.lit(BLANK_ID_SALT)).cast("string"))
+        keyed = base.withColumns({"_jv": valid, "_jk": F.when(valid, F.col("order_id")).otherwise(salt)})
+        hist = history.select(F.lit(True).alias("_jv"), F.col("order_id").alias("_jk"), *hist_cols)
+        tagged = keyed.join(hist, ["_jv", "_jk"], "left").drop("_jv", "_jk")
     repeat = _valid_id() & seen_previously(F.col("load_date"))
     reasons = F.when(repeat, F.array_append(F.col(EARLY_REASONS), F.lit(S.DUPLICATE_SEEN_PREVIOUSLY))).otherwise(
         F.col(EARLY_REASONS)

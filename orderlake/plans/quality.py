@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import marts as M
-from orderlake.operators.monitoring import dq_summary
 from orderlake.operators.validation import accepted_rows, rejected_rows, stage
 from orderlake.sources.layers import (
     SILVER_SORT,
@@ -61,8 +60,18 @@ def run_dq_for_load(
         accepted_rows(staged), layers.path("silver_orders"), {"load_date": load_date}, sort=SILVER_SORT
     )
     overwrite_partition(rejected_rows(staged, now), layers.path("dead_letter"), {"load_date": load_date})
-    return dq_summary(
-        read_layer(spark, layers, "silver_orders"), read_layer(spark, layers, "dead_letter"), load_date
+    # The partitions now hold exactly the staged rows, so count those instead of re-listing.
+    rejected = F.size("failure_reasons") > 0
+    return staged.agg(
+        F.count_if(~rejected).alias("rows_loaded_to_silver"), F.count_if(rejected).alias("rows_to_dead_letter")
+    ).select(
+        F.lit(load_date).cast("date").alias("load_date"),
+        "rows_loaded_to_silver",
+        "rows_to_dead_letter",
+        F.try_divide(
+            F.col("rows_to_dead_letter").cast("double"),
+            (F.col("rows_loaded_to_silver") + F.col("rows_to_dead_letter")).cast("double"),
+        ).alias("reject_rate"),
     )
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +61,20 @@ class Layers:
         return self.paths.get(name) or os.path.join(self.root, name)
 
 
+# Independent small writes (empty partitions, new tables) are submitted as concurrent Spark
+# jobs; each is metadata-bound, so running them side by side hides their fixed latency.
+WRITE_THREADS = 8
+
+
+def run_concurrently(tasks: Iterable[Callable[[], object]], threads: int = WRITE_THREADS) -> list:
+    """Run independent Spark actions from a few driver threads; re-raise the first failure."""
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -72,16 +88,14 @@ def create_layer_tables(spark: SparkSession, layers: Layers) -> DataFrame:
     Returns one row per table: name, location, partition columns, column count and whether
     this call created it.
     """
-    rows = []
+    rows, pending = [], []
     for name, schema in LAYER_SCHEMAS.items():
         path = layers.path(name)
-        created = False
-        if not _exists(spark, path):
-            empty = spark.createDataFrame([], schema)
-            parts = LAYER_PARTITIONS[name]
-            empty.write.mode("errorifexists").partitionBy(*parts).parquet(path)
-            created = True
+        created = not _exists(spark, path)
+        if created:
+            pending.append(_empty_table_writer(spark, schema, LAYER_PARTITIONS[name], path))
         rows.append((name, path, LAYER_PARTITIONS[name], len(schema.fields), created))
+    run_concurrently(pending)
     out = T.StructType(
         [
             T.StructField("table_name", T.StringType()),
@@ -94,6 +108,13 @@ def create_layer_tables(spark: SparkSession, layers: Layers) -> DataFrame:
     return spark.createDataFrame(rows, out)
 
 
+def _empty_table_writer(spark: SparkSession, schema: T.StructType, parts: list[str], path: str):
+    def write() -> None:
+        spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(*parts).parquet(path)
+
+    return write
+
+
 def read_layer(spark: SparkSession, layers: Layers, name: str) -> DataFrame:
     """Read a layer with its declared schema, so partition values keep their types."""
     schema = LAYER_SCHEMAS[name]
@@ -142,9 +163,25 @@ def overwrite_loads(
     )
     present = {r[0] for r in df.select("load_date").distinct().collect()}
     empty = spark.createDataFrame([], df.drop("load_date").schema)
-    for d in load_dates:
-        if d not in present:
-            overwrite_partition(empty, path, {"load_date": d})
+    run_concurrently(
+        [_partition_writer(empty, path, {"load_date": d}) for d in load_dates if d not in present]
+    )
+
+
+def _partition_writer(df: DataFrame, path: str, spec: dict[str, object]):
+    def write() -> None:
+        overwrite_partition(df, path, spec)
+
+    return write
+
+
+def overwrite_folders_empty(empty: DataFrame, folders: list[str]) -> None:
+    """Overwrite each partition folder with no rows, concurrently."""
+
+    def writer(folder: str):
+        return lambda: empty.write.mode("overwrite").parquet(folder)
+
+    run_concurrently([writer(f) for f in folders])
 
 
 def overwrite_table(df: DataFrame, path: str, sort: list[str] | None = None) -> None:
@@ -174,26 +211,3 @@ def copy_into_layer(spark: SparkSession, df: DataFrame, layers: Layers, name: st
 def loads_present(df: DataFrame) -> list[dt.date]:
     """Distinct load dates of ``df``: one value per day, collected for planning partition writes."""
     return sorted(r[0] for r in df.select("load_date").distinct().collect() if r[0] is not None)
-
-
-def files_partition_dirs(spark: SparkSession, path: str, file_name: str) -> list[str]:
-    """Raw partition folders holding ``file_name`` under any load date (a metadata listing)."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "load_date=*", f"source_file={_escape(file_name)}"))
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    return [str(s.getPath().toString()) for s in (found or [])]
-
-
-def _escape(name: str) -> str:
-    """Partition-value escaping as Spark writes it, with glob metacharacters escaped for the lookup."""
-    from urllib.parse import quote
-
-    escaped = quote(name, safe=" !$&'()+,;=@^_`{}~-.")
-    for ch in "[]*?{}":
-        escaped = escaped.replace(ch, "\\" + ch)
-    return escaped
-
-
-def with_load_date_literal(df: DataFrame, d: dt.date) -> DataFrame:
-    return df.withColumn("load_date", F.lit(d).cast("date"))
