@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments for the reference queries that state what each job returns.
+"""DuckDB SQL fragments for the check queries that state what each job returns.
 
-The reference queries are an independent formulation of every rule (row-at-a-time window
+The check queries are an independent formulation of every rule (row-at-a-time window
 functions and correlated aggregates, as a single-node engine would run them).  They are
 used to check the Spark jobs on small tables; they are not used by the jobs themselves.
 """
