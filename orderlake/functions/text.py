@@ -8,8 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (tab, no-break space and the like).
-_EDGE_SPACE = r"(?U)\A\s+|\s+\z"
+# The Unicode White_Space characters: tab to carriage return, space, next line, no-break
+# space, ogham space mark, en quad to hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A word starts after white space or after ASCII punctuation other than the
 # apostrophe, the backtick and '='.  The split keeps each separator at the end of
@@ -24,8 +30,11 @@ ZIP_PATTERN = r"\A[0-9]{5}(-[0-9]{4})?\z"
 
 
 def utrim(c: Column | str) -> Column:
-    """Trim leading and trailing Unicode white space (Spark's ``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Trim leading and trailing Unicode white space (Spark's one-argument ``trim`` only removes spaces).
+
+    Uses ``trim`` with an explicit character set, a code-point scan with no regular expression.
+    """
+    return F.trim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def title_case(c: Column | str) -> Column:

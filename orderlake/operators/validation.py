@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from orderlake import schemas as S
 from orderlake.functions.parsing import parse_date, parse_integer, parse_money
 from orderlake.functions.text import EMAIL_PATTERN, ZIP_PATTERN, title_case, utrim
-from orderlake.sources.tables import ROW_ID
+from orderlake.sources.tables import ROW_ID, spread
 
 TYPED = "_typed"
 EARLY_REASONS = "_early_reasons"
@@ -58,7 +58,7 @@ def typed_values(raw: DataFrame | None = None) -> dict[str, Column]:
 def type_raw_rows(raw: DataFrame) -> DataFrame:
     """Every raw record cleaned and typed as validation sees it; bad text becomes NULL."""
     typed = typed_values()
-    return raw.select(*[typed[f].alias(f) for f in S.CSV_FIELDS], *S.AUDIT_FIELDS)
+    return spread(raw).select(*[typed[f].alias(f) for f in S.CSV_FIELDS], *S.AUDIT_FIELDS)
 
 
 def with_typed(raw: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def flag_rules(as_of: dt.date | str | Column) -> list[tuple[str, Column]]:
 
 def tag_warning_flags(raw: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Every raw record with the ordered warning flags of its typed values."""
-    return with_typed(raw).select(*S.RAW_FIELDS, _codes(flag_rules(as_of)).alias("dq_flags"))
+    return with_typed(spread(raw)).select(*S.RAW_FIELDS, _codes(flag_rules(as_of)).alias("dq_flags"))
 
 
 def ensure_row_id(raw: DataFrame) -> DataFrame:
@@ -222,7 +222,7 @@ def stage(
     what processing the loads one by one, oldest first, produces.  Without it only silver
     counts, as when a single load is validated on its own.
     """
-    raw = ensure_row_id(raw)
+    raw = spread(ensure_row_id(raw))
     firsts = first_records(raw)
     base = mark_in_file_duplicates(with_typed(raw), firsts)
     early = _codes(row_rules() + [(S.DUPLICATE_IN_FILE, F.col("_in_file_dup"))])

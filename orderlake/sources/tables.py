@@ -38,6 +38,19 @@ def read_table_with_row_id(spark: SparkSession, root: str, name: str) -> DataFra
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism before CPU-heavy row work.
+
+    A large input already has more scan partitions than that and is returned unchanged; a
+    small input held in one file (one task) is redistributed round-robin, a cheap shuffle.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints, set to a fresh local one only if unset."""
     sc = spark.sparkContext
