@@ -433,3 +433,18 @@ SELECT product_name, category, count(*) AS lines, CAST(sum(revenue) AS DECIMAL(3
   CAST(sum(CASE WHEN category IS NOT NULL THEN 1 ELSE 0 END) OVER (PARTITION BY product_name) AS BIGINT) AS categories
 FROM silver_orders GROUP BY product_name, category
 """
+
+
+def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of active customers who had ordered in an earlier month."""
+    return I.repeat_customer_rate(table(spark, root, "silver_orders"))
+
+
+REPEAT_CUSTOMER_RATE_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+           FROM silver_orders WHERE coalesce(customer_id, '') <> ''),
+f AS (SELECT customer_id, min(month) AS first FROM m GROUP BY customer_id)
+SELECT month, count(*) AS customers, count(*) FILTER (WHERE first < month) AS returning_customers,
+  CAST(count(*) FILTER (WHERE first < month) AS DOUBLE) / count(*) AS repeat_rate
+FROM m JOIN f USING (customer_id) GROUP BY month
+"""

@@ -563,3 +563,23 @@ def product_category_history(silver: DataFrame) -> DataFrame:
     )
     nonnull = F.when(F.col("category").isNotNull(), F.lit(1)).otherwise(F.lit(0))
     return per.withColumn("categories", F.sum(nonnull).over(Window.partitionBy("product_name")).cast("long"))
+
+
+def repeat_customer_rate(silver: DataFrame) -> DataFrame:
+    """Per order month: active customers, those who had ordered in an earlier month, and the repeat rate.
+
+    Customers are aggregated to (customer, month) first; the first month per customer comes
+    from that small table, so no customer's lines are gathered in one place.
+    """
+    cust = silver.where(F.col("customer_id").isNotNull() & (F.col("customer_id") != ""))
+    months = cust.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    first = months.groupBy("customer_id").agg(F.min("month").alias("_first"))
+    return (
+        months.join(first, "customer_id")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.col("_first") < F.col("month")).alias("returning_customers"),
+        )
+        .withColumn("repeat_rate", _ratio(F.col("returning_customers"), F.col("customers")))
+    )
