@@ -96,8 +96,14 @@ def backfill_dq(
         spark, stage(raw, silver.where(~F.col("load_date").isin(loads)), as_of, raw_history=True)
     )
     accepted = accepted_rows(staged)
-    overwrite_loads(spark, accepted, layers.path("silver_orders"), loads, sort=SILVER_SORT)
-    overwrite_loads(spark, rejected_rows(staged, now), layers.path("dead_letter"), loads)
+    # One pass over the materialised rows tells which loads got accepted and rejected rows.
+    kinds = staged.groupBy("load_date").agg(
+        F.count_if(F.size("failure_reasons") == 0).alias("a"), F.count_if(F.size("failure_reasons") > 0).alias("r")
+    ).collect()
+    with_accepted = {k["load_date"] for k in kinds if k["a"] > 0}
+    with_rejected = {k["load_date"] for k in kinds if k["r"] > 0}
+    overwrite_loads(spark, accepted, layers.path("silver_orders"), loads, sort=SILVER_SORT, present=with_accepted)
+    overwrite_loads(spark, rejected_rows(staged, now), layers.path("dead_letter"), loads, present=with_rejected)
     return accepted
 
 

@@ -146,11 +146,13 @@ def overwrite_loads(
     path: str,
     load_dates: list[dt.date],
     sort: list[str] | None = None,
+    present: set[dt.date] | None = None,
 ) -> None:
     """Replace the ``load_date`` partitions listed, in one write; listed loads with no rows end empty.
 
     The rows are written with dynamic partition overwrite (only partitions present in
     ``df`` are replaced), then each listed load that got no rows is overwritten empty.
+    ``present``, the load dates that have rows, may be passed when already known.
     """
     data = df.repartition("load_date")
     if sort:
@@ -161,7 +163,8 @@ def overwrite_loads(
         .partitionBy("load_date")
         .parquet(path)
     )
-    present = {r[0] for r in df.select("load_date").distinct().collect()}
+    if present is None:
+        present = {r[0] for r in df.select("load_date").distinct().collect()}
     empty = spark.createDataFrame([], df.drop("load_date").schema)
     run_concurrently(
         [_partition_writer(empty, path, {"load_date": d}) for d in load_dates if d not in present]
