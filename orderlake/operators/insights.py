@@ -167,30 +167,41 @@ def _period_start(grain: str) -> Column:
     raise ValueError(f"grain must be 'week' or 'month', not {grain!r}")
 
 
-def _fill_periods(per: DataFrame, keys: list[str], value: str, grain: str) -> DataFrame:
-    """Add the empty calendar periods between each key's first and last period, valued 0.
+def _period_series(per: DataFrame, keys: list[str], value: str, grain: str, zero: Column) -> DataFrame:
+    """Every calendar period from each key's first to last, with its value (``zero`` in a gap) and the previous one.
 
-    The calendar is generated per key from its own first and last period, so only keys
-    with gaps grow, and never beyond their own span.
+    One grouped aggregate gathers each key's (period, value) pairs, bounded by the number of
+    periods in its span, not by its rows; the series and the previous values are then built
+    with array functions and exploded, so no window or self-join is needed.
     """
     step = F.expr("INTERVAL 7 DAYS") if grain == "week" else F.expr("INTERVAL 1 MONTH")
-    span = per.groupBy(*keys).agg(F.min("period").alias("_first"), F.max("period").alias("_last"))
-    cal = span.select(*keys, F.explode(F.sequence("_first", "_last", step)).alias("period"))
-    return cal.join(per, [*keys, "period"], "left").withColumn(value, F.coalesce(F.col(value), F.lit(0)))
+    g = per.groupBy(*keys).agg(
+        F.min("period").alias("_first"),
+        F.max("period").alias("_last"),
+        F.map_from_entries(F.collect_list(F.struct("period", value))).alias("_m"),
+    )
+    periods = F.sequence(F.col("_first"), F.col("_last"), step)
+    values = F.transform(periods, lambda p: F.coalesce(F.try_element_at(F.col("_m"), p), zero))
+    g = g.select(*keys, periods.alias("_p"), values.alias("_v"))
+    prev = F.concat(F.array(zero), F.slice(F.col("_v"), 1, F.size("_v") - 1))
+    return g.select(*keys, F.explode(F.arrays_zip(F.col("_p"), F.col("_v"), prev.alias("_prev"))).alias("_z")).select(
+        *keys,
+        F.col("_z._p").alias("period"),
+        F.col("_z._v").alias(value),
+        F.col("_z._prev").alias("prev_" + value),
+    )
 
 
 def sales_velocity(silver: DataFrame, grain: str = "week") -> DataFrame:
     """Units per state, product and week (Monday start) or month, with the change from the period before."""
     lines = silver.where(F.col("shipping_state").isNotNull() & not_future())
     per = lines.groupBy("shipping_state", "product_name", _period_start(grain).alias("period")).agg(
-        F.sum("quantity").alias("units")
+        F.sum("quantity").cast("long").alias("units")
+    )
+    series = _period_series(per, ["shipping_state", "product_name"], "units", grain, F.lit(0).cast("long"))
+    return series.withColumn("change", F.col("units") - F.col("prev_units")).select(
+        "shipping_state", "product_name", "period", "units", "prev_units", "change"
     )
-    keys = ["shipping_state", "product_name"]
-    filled = _fill_periods(per, keys, "units", grain).withColumn("units", F.col("units").cast("long"))
-    w = Window.partitionBy(*keys).orderBy("period")
-    return filled.withColumn("prev_units", F.coalesce(F.lag("units").over(w), F.lit(0)).cast("long")).withColumn(
-        "change", F.col("units") - F.col("prev_units")
-    ).select("shipping_state", "product_name", "period", "units", "prev_units", "change")
 
 
 def top_customers(silver: DataFrame, n: int = 10, k: int = 3, by: str = "spend") -> DataFrame:
@@ -357,17 +368,13 @@ def product_state_trend(silver: DataFrame, product: str) -> DataFrame:
     """One product's states ranked by revenue, with month-over-month revenue change, gaps filled."""
     lines = silver.where((F.col("product_name") == product) & F.col("shipping_state").isNotNull() & not_future())
     per = lines.groupBy("shipping_state", F.trunc("order_date", "month").alias("period")).agg(
-        F.sum("revenue").alias("revenue")
-    )
-    filled = _fill_periods(per, ["shipping_state"], "revenue", "month").withColumn(
-        "revenue", _money(F.col("revenue"))
+        _money(F.sum("revenue")).alias("revenue")
     )
-    w = Window.partitionBy("shipping_state").orderBy("period")
-    sw = Window.partitionBy("shipping_state")
-    out = filled.withColumn("prev_revenue", _money(F.coalesce(F.lag("revenue").over(w), F.lit(0))))
+    out = _period_series(per, ["shipping_state"], "revenue", "month", F.lit(0).cast(S.MONEY))
     out = out.withColumn("mom_change", _money(F.col("revenue") - F.col("prev_revenue")))
     out = out.withColumn("mom_pct", F.when(F.col("prev_revenue") != 0, _ratio(F.col("mom_change"), F.col("prev_revenue"))))
-    out = out.withColumn("state_revenue", _money(F.sum("revenue").over(sw)))
+    # One row per state and month of one product: a small table, ranked whole.
+    out = out.withColumn("state_revenue", _money(F.sum("revenue").over(Window.partitionBy("shipping_state"))))
     out = out.withColumn("state_rank", F.dense_rank().over(Window.orderBy(F.desc("state_revenue"))).cast("int"))
     return out.select(
         "shipping_state",
