@@ -50,11 +50,6 @@ def title_case(c: Column | str) -> Column:
     return F.array_join(cased, "")
 
 
-def is_blank(c: Column | str) -> Column:
-    """NULL or empty once trimmed of Unicode white space."""
-    return F.coalesce(utrim(c), F.lit("")) == ""
-
-
 def base_name(c: Column | str) -> Column:
     """Text after the last '/' of an object path."""
     return F.substring_index(_col(c), "/", -1)
