@@ -22,6 +22,7 @@ from orderlake.sources.layers import (
     overwrite_partition,
     overwrite_table,
     read_layer,
+    read_layer_loads,
 )
 from orderlake.sources.tables import ROW_ID, shared_dir
 
@@ -53,7 +54,9 @@ def run_dq_for_load(
     The cross-load reason consults silver under other load dates only.  The silver and
     dead-letter partitions of ``load_date`` are replaced even when they end empty.
     """
-    raw = _with_row_ids(read_layer(spark, layers, "raw_orders")).where(F.col("load_date") == F.lit(load_date))
+    raw = _with_row_ids(read_layer_loads(spark, layers, "raw_orders", [load_date])).where(
+        F.col("load_date") == F.lit(load_date)
+    )
     silver = read_layer(spark, layers, "silver_orders").where(F.col("load_date") != F.lit(load_date))
     staged = _checkpointed(spark, stage(raw, silver, as_of, raw_history=False))
     overwrite_partition(
@@ -87,9 +90,12 @@ def backfill_dq(
     All raw loads by default, or only ``load_dates``.  Silver and dead-letter partitions of
     those loads are replaced in one write each.
     """
-    raw = _with_row_ids(read_layer(spark, layers, "raw_orders"))
     if load_dates is not None:
-        raw = raw.where(F.col("load_date").isin(list(load_dates)))
+        raw = _with_row_ids(read_layer_loads(spark, layers, "raw_orders", load_dates)).where(
+            F.col("load_date").isin(list(load_dates))
+        )
+    else:
+        raw = _with_row_ids(read_layer(spark, layers, "raw_orders"))
     silver = read_layer(spark, layers, "silver_orders")
     loads = sorted(load_dates) if load_dates is not None else loads_present(raw.select("load_date"))
     staged = _checkpointed(

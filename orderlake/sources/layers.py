@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake import schemas as S
@@ -107,6 +108,28 @@ def create_layer_tables(spark: SparkSession, layers: Layers) -> DataFrame:
     return spark.createDataFrame(rows, out)
 
 
+def read_layer_loads(spark: SparkSession, layers: Layers, name: str, load_dates: list[dt.date]) -> DataFrame:
+    """Read only the ``load_date`` partitions listed, so just those folders are listed and scanned."""
+    schema = LAYER_SCHEMAS[name]
+    root = layers.path(name)
+    folders = [_partition_dir(root, {"load_date": d}) for d in sorted(set(load_dates))]
+    present = [f for f in folders if _exists(spark, f)]
+    if not present or not _exists(spark, root) or not _is_dir(spark, root):
+        return read_layer(spark, layers, name).where(F.col("load_date").isin(list(load_dates)))
+    return (
+        spark.read.schema(schema)
+        .option("basePath", root)
+        .parquet(*present)
+        .select(*[f.name for f in schema.fields])
+    )
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def _empty_table_writer(spark: SparkSession, schema: T.StructType, parts: list[str], path: str):
     def write() -> None:
         spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(*parts).parquet(path)
