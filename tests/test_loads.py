@@ -112,3 +112,12 @@ def test_empty_listed_loads_are_cleared(spark):
     overwrite_loads(spark, silver.where("false"), layers.path("silver_orders"), [D1])
     assert read_layer(spark, layers, "silver_orders").count() == 0
     assert os.path.isdir(os.path.join(layers.path("silver_orders"), "load_date=2026-05-17"))
+
+
+def test_declaring_layers_twice_creates_nothing_new(spark):
+    layers = Layers(root=tempfile.mkdtemp(prefix="declare-"))
+    first = {r["table_name"]: r["created"] for r in create_layer_tables(spark, layers).collect()}
+    second = {r["table_name"]: r["created"] for r in create_layer_tables(spark, layers).collect()}
+    assert set(first) == {"raw_orders", "silver_orders", "dead_letter", "fct_daily_revenue", "dim_product", "dim_store", "load_ledger"}
+    assert all(first.values()) and not any(second.values())
+    assert read_layer(spark, layers, "silver_orders").count() == 0
