@@ -77,12 +77,24 @@ def test_validation_stream_equals_file_by_file(spark):
         raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(source)
     V.start_validation_stream(spark, source, streamed, os.path.join(streamed.root, "cp"), as_of, now, 2).awaitTermination()
 
+    # The same files, but the stream stops after two of them and restarts from its checkpoint.
+    restarted = layers()
+    source2 = tempfile.mkdtemp(prefix="raw-files-")
+    cp = os.path.join(restarted.root, "cp")
+    for rows in files[:2]:
+        raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(source2)
+    V.start_validation_stream(spark, source2, restarted, cp, as_of, now, 1).awaitTermination()
+    for rows in files[2:]:
+        raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(source2)
+    V.start_validation_stream(spark, source2, restarted, cp, as_of, now, 1).awaitTermination()
+
     def snapshot(lay):
         s = read_layer(spark, lay, "silver_orders").drop("loaded_at")
         d = read_layer(spark, lay, "dead_letter").select("failure_reasons", "load_date", "source_file")
         return _rows(s), _rows(d)
 
     assert snapshot(streamed) == snapshot(one_by_one)
+    assert snapshot(restarted) == snapshot(one_by_one)
 
 
 def test_behaviour_segments_cover_every_customer(spark):
