@@ -98,3 +98,54 @@ def test_sketches_stay_within_their_error(spark):
         for name, p in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             lo, hi = max(1, int(p * n - 0.01 * n)), min(n, int(p * n + 0.01 * n) + 1)
             assert values[lo - 1] <= row[name] <= values[hi - 1], (row["category"], name)
+
+
+def _lev(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def test_typo_candidates_match_brute_force(spark):
+    from orderlake.operators.anomalies import value_anomalies
+
+    rnd = random.Random(11)
+    alphabet = "abcdefgh "
+    common = ["".join(rnd.choice(alphabet) for _ in range(n)) for n in (1, 2, 3, 8, 15, 40, 300)]
+    rare = []
+    for c in common:
+        for _ in range(4):
+            s = list(c)
+            for _ in range(rnd.randint(0, 3)):
+                op, pos = rnd.choice("ids"), rnd.randint(0, len(s))
+                if op == "i":
+                    s.insert(pos, rnd.choice(alphabet))
+                elif s and pos < len(s):
+                    if op == "d":
+                        del s[pos]
+                    else:
+                        s[pos] = rnd.choice(alphabet)
+            rare.append("X" + "".join(s) if rnd.random() < 0.2 else "".join(s))
+    rows = [(c,) for c in common for _ in range(7)] + [(r,) for r in rare]
+    df = spark.createDataFrame(rows, "product_name string")
+    got = {
+        r["value"]: r["example"]
+        for r in value_anomalies(df, ["product_name"], rare_max=5, max_edits=2).where("issue = 'typo'").collect()
+    }
+    counts = {}
+    for (v,) in rows:
+        counts[v] = counts.get(v, 0) + 1
+    commons = [v for v, n in counts.items() if n > 5]
+    want = {}
+    for v, n in counts.items():
+        if n > 5 or not v.strip():
+            continue
+        near = [(_lev(v.lower(), c.lower()), -counts[c], c) for c in commons]
+        near = [x for x in near if x[0] <= 2]
+        if near:
+            want[v] = min(near)[2]
+    assert got == want
