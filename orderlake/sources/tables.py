@@ -42,12 +42,16 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread rows over at least the cluster's default parallelism before CPU-heavy row work.
 
     A large input already has more scan partitions than that and is returned unchanged; a
-    small input held in one file (one task) is redistributed round-robin, a cheap shuffle.
+    small input held in one file (one task) is redistributed, a cheap shuffle.  Rows with a
+    stable row id are hashed on it, which places them the same way on every retry without
+    the sort that deterministic round-robin placement needs.
     """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
+    if ROW_ID in df.columns:
+        return df.repartition(target, F.col(ROW_ID))
     return df.repartition(target)
 
 
