@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Above this many products the dense vectors grow too wide; callers should pre-group products.
@@ -21,24 +21,20 @@ MAX_PRODUCTS = 20_000
 def product_index(silver: DataFrame) -> DataFrame:
     """Dense 0-based index of every product name, in name order (one row per product)."""
     names = silver.where(F.col("product_name").isNotNull()).select("product_name").distinct()
+    # One row per product, checked against MAX_PRODUCTS by the caller: small enough to number whole.
     return names.select(
-        "product_name", (F.row_number().over(_name_order()) - 1).cast("int").alias("product_idx")
+        "product_name", (F.row_number().over(Window.orderBy("product_name")) - 1).cast("int").alias("product_idx")
     )
 
 
-def _name_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy("product_name")
-
-
 def customer_segments_behavior(silver: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 30) -> DataFrame:
     """One row per customer: its segment (0 to k-1), its lines and units, and the segment's size."""
     cust = silver.where(F.col("customer_id").isNotNull() & (F.col("customer_id") != ""))
-    index = product_index(cust)
-    n_products = index.count()
+    # Check the width before numbering products: the index is broadcast and sets the vector size.
+    n_products = cust.where(F.col("product_name").isNotNull()).select("product_name").distinct().count()
     if n_products > MAX_PRODUCTS:
         raise ValueError(f"{n_products} products exceed {MAX_PRODUCTS}; group products before clustering")
+    index = product_index(cust)
     units = (
         cust.join(F.broadcast(index), "product_name")
         .groupBy("customer_id", "product_idx")

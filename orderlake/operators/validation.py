@@ -284,19 +284,3 @@ def rejected_rows(staged: DataFrame, rejected_at: dt.datetime | Column) -> DataF
 def backfill(raw: DataFrame, silver: DataFrame | None, as_of: dt.date | str) -> DataFrame:
     """Accepted rows of all raw loads at once, equal to validating them one by one, oldest first."""
     return accepted_rows(stage(raw, silver, as_of, raw_history=True))
-
-
-def dq_counts(staged: DataFrame) -> DataFrame:
-    """Per load date: accepted and rejected rows and the reject rate."""
-    rejected = F.size("failure_reasons") > 0
-    return (
-        staged.groupBy("load_date")
-        .agg(F.count_if(~rejected).alias("rows_loaded_to_silver"), F.count_if(rejected).alias("rows_to_dead_letter"))
-        .withColumn(
-            "reject_rate",
-            F.try_divide(
-                F.col("rows_to_dead_letter").cast("double"),
-                (F.col("rows_loaded_to_silver") + F.col("rows_to_dead_letter")).cast("double"),
-            ),
-        )
-    )
