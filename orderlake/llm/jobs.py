@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import mixing, near_copies, packing, secret_scan, toxicity
+from orderlake.llm import language, mixing, near_copies, packing, page_text, quality, search, secret_scan, toxicity
 from orderlake.sources.tables import read_table
 
 
@@ -28,11 +28,37 @@ def secret_report(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(secret_scan.written(F.col("base")), 256).alias("base_sha256"), secret_scan.written(F.col("spans")).alias("spans"))
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = read_table(spark, root, "pages").select("page_id", "url", page_text.extract(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document, and whether it passes the rules of its language."""
+    judged = quality.judge(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned without the held-out quarter."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    dictionaries = language.train_dictionaries(docs, ~held_out)
+    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language.language(F.col("text"), dictionaries).alias("p"))
+    return rows.select("doc_id", "held_out", "p.lang_pred", "p.score", "p.accepted")
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document's tokens in training sequences."""
     return packing.packed_documents(read_table(spark, root, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return search.top_k(search.integer_vectors(read_table(spark, root, "embeddings")), F.col("vec_id") % 50 == 0, k=5)
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned without the held-out fifth of the labels."""
     docs = read_table(spark, root, "documents")
