@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import language, mixing, near_copies, packing, page_text, quality, search, secret_scan, toxicity
+from orderlake.llm import language, mixing, near_copies, packing, page_text, quality, repeats, search, secret_scan, toxicity
 from orderlake.sources.tables import read_table
 
 
@@ -34,6 +34,12 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages that occur earlier are cut."""
+    cut = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document, and whether it passes the rules of its language."""
     judged = quality.judge(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
