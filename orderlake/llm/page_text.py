@@ -55,6 +55,8 @@ EXAMPLES = [
     (UNMARKED, 60, 0.0, 8, 0.0, 75, 0.1, 1),
     (UNMARKED, 75, 0.1, 60, 0.0, 12, 0.0, 1),
     (UNMARKED, 25, 0.0, 3, 1.0, 30, 0.0, 1),
+    (UNMARKED, 55, 0.0, 70, 0.0, 1, 1.0, 1),
+    (UNMARKED, 18, 0.1, 60, 0.0, 2, 1.0, 1),
     (UNMARKED, 12, 0.0, 75, 0.0, 50, 0.0, 1),
     (UNMARKED, 8, 0.0, 2, 1.0, 60, 0.0, 1),
     (UNMARKED, 3, 0.0, 40, 0.0, 50, 0.0, 1),

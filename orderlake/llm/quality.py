@@ -1,8 +1,8 @@
-"""Quality rules whose cutoffs are set by the harm they may do.
+"""Quality rules whose cutoffs are limited by the harm they may do.
 
-A rule rejects documents whose value of one measure is at or above a cutoff.  Cutoffs come
-from documents labelled good: the strictest one is chosen for which an exact binomial test
-shows that at most a given share of good documents is rejected.
+A rule rejects documents whose value of one measure is at or above a cutoff.  A cutoff is safe
+if an exact binomial test on documents labelled good shows that at most a given share of them
+is rejected.  Of the safe ones, the cutoff that does most good on the labels is chosen.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from orderlake.sources.tables import shared_dir
 #: Share of good documents that all rules together may reject, and the risk of exceeding it anywhere.
 MAX_FALSE_REJECTION = 0.02
 RISK = 0.05
+#: Bad documents that a rule must catch for each good one it rejects.
+BAD_PER_GOOD = 20
 MIN_WORDS = 20
 WINDOW = 8
 SYMBOLS = re.compile(r"[#*$%&|<>]")
@@ -99,36 +101,39 @@ def at_most(k: int, n: int, p: float) -> float:
     return min(1.0, total)
 
 
-def strictest(rejected: list[int], n: int, share: float, risk: float) -> int | None:
-    """Position of the strictest cutoff whose share of rejected good documents is surely below ``share``.
+def best_safe(good: list[int], bad: list[int], n: int, share: float, risk: float) -> int | None:
+    """Position of the best safe cutoff, or None if no safe cutoff is worth having.
 
-    ``rejected`` holds the good documents rejected at each cutoff, strict to lax.  A cutoff
-    passes if so few rejections would have a probability of ``risk`` at most were the true share
-    ``share`` or more; this is the exact binomial (Clopper-Pearson) bound.
+    ``good`` and ``bad`` hold the labelled documents rejected at each cutoff, strict to lax, and
+    ``n`` the number of good ones.  A cutoff is safe if so few rejections would have a probability
+    of ``risk`` at most were the true share ``share`` or more; this is the exact binomial
+    (Clopper-Pearson) bound.  Of equally good cutoffs the most lax is taken.
     """
-    return next((i for i, k in enumerate(rejected) if k < n * share and at_most(k, n, share) <= risk), None)
+    gain = [b - BAD_PER_GOOD * g for g, b in zip(good, bad)]
+    safe = [i for i, g in enumerate(good) if gain[i] > 0 and g < n * share and at_most(g, n, share) <= risk]
+    return max(safe, key=lambda i: (gain[i], i), default=None)
 
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, share: float = MAX_FALSE_REJECTION, risk: float = RISK) -> dict[tuple[str | None, str], float]:
-    """Cutoffs by ``(stratum, rule)``; a rule without a safe cutoff in a stratum is missing there.
+    """Cutoffs by ``(stratum, rule)``; a rule without a good safe cutoff in a stratum is missing there.
 
     ``measured`` has ``doc_id``, ``stratum`` and the measures.  The allowed share is split over
     the rules, and the risk over all cutoffs, rules and strata that are tried (Bonferroni).
-    All good labels count; only a table of counts reaches the driver.
+    All labels count; only a table of counts reaches the driver.
     """
-    good = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality")).filter("quality = 1")
-    known = measured.filter(~base_failed()).join(good, F.col("doc_id") == F.col("labelled"))
+    marks = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality")).filter("quality in (0, 1)")
+    known = measured.filter(~base_failed()).join(marks, F.col("doc_id") == F.col("labelled"))
     place = {rule: sum(((v >= c).cast("int") for c in CUTOFFS[rule]), F.lit(0)) for rule, v in _rule_values().items()}
     passed = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), p.alias("passed")) for r, p in place.items()])).alias("at")
-    counts = known.select("stratum", passed).groupBy("stratum", "at.rule", "at.passed").count().collect()
+    counts = known.select("stratum", "quality", passed).groupBy("stratum", "quality", "at.rule", "at.passed").count().collect()
     table: dict[tuple[str | None, str], np.ndarray] = {}
     for r in counts:
-        table.setdefault((r["stratum"], r["rule"]), np.zeros(len(CUTOFFS[r["rule"]]) + 1, np.int64))[r["passed"]] += r["count"]
+        table.setdefault((r["stratum"], r["rule"]), np.zeros((2, len(CUTOFFS[r["rule"]]) + 1), np.int64))[r["quality"], r["passed"]] += r["count"]
     tests = sum(len(CUTOFFS[rule]) for _, rule in table)
     found = {}
     for (stratum, rule), by_passed in table.items():
-        rejected = by_passed[::-1].cumsum()[::-1][1:].tolist()
-        at = strictest(rejected, int(by_passed.sum()), share / len(CUTOFFS), risk / tests)
+        bad, good = by_passed[:, ::-1].cumsum(axis=1)[:, ::-1][:, 1:].tolist()
+        at = best_safe(good, bad, int(by_passed[1].sum()), share / len(CUTOFFS), risk / tests)
         if at is not None:
             found[stratum, rule] = CUTOFFS[rule][at]
     return found
