@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 MAX_TRAINING_DOCS = 8_000
 #: Word beginnings of these lengths are terms too, so unseen forms of a known stem count.
 STEMS = (3, 4, 5, 6)
+#: A term needs so many training documents, and a share of toxic ones among them that chance
+#: would miss by so many standard deviations.
 MIN_DOCS = 3
+MIN_DEVIATION = 4.0
 FACTORS = 8
 EPOCHS = 12
+#: A missed toxic document counts as much as so many wrongly rejected ones.
+TOXIC_WEIGHT = 2.0
 _WORD = re.compile(r"[^\W_]+")
 _CACHE = 200_000
 
@@ -78,26 +83,31 @@ class FactorizationMachine:
 def fit(term_lists: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
     """Logistic loss, AdaGrad steps, one document at a time in a fixed shuffled order.
 
-    Terms found in fewer than ``MIN_DOCS`` documents are left out.  Without documents of both
-    labels the model always gives the labelled share of toxic documents.
+    Rare terms and terms that say nothing about the label are left out; most words of a corpus
+    are, and their chance weights would drown the rest.  Without documents of both labels the
+    model always gives the labelled share of toxic documents.
     """
     share = (float(labels.sum()) + 0.5) / (len(labels) + 1) if len(labels) else 0.0
     bias = float(np.log(max(share, 1e-3) / (1 - min(share, 1 - 1e-3))))
-    all_terms, counts = np.unique(np.concatenate([*term_lists, np.zeros(0, np.uint32)]), return_counts=True)
-    terms = all_terms[counts >= MIN_DOCS]
+    found, counts = np.unique(np.concatenate([*term_lists, np.zeros(0, np.uint32)]), return_counts=True)
+    toxic = np.zeros(len(found))
+    for terms in (t for t, label in zip(term_lists, labels) if label == 1):
+        toxic[np.searchsorted(found, terms)] += 1
+    surprise = np.abs(toxic - counts * share) / np.sqrt(counts * share * (1 - share) + 1e-9)
+    terms = found[(counts >= MIN_DOCS) & (surprise >= MIN_DEVIATION)]
     rng = np.random.default_rng(seed)
     model = FactorizationMachine(terms, bias, np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), FACTORS)))
     if len(set(labels.tolist())) < 2:
         model.factors[:] = 0
         return model
     docs = []
-    for found in term_lists:
-        at = np.searchsorted(terms, found)
-        at = np.minimum(at, max(0, len(terms) - 1))
-        docs.append(at[terms[at] == found] if len(terms) else at[:0])
+    for held in term_lists:
+        at = np.searchsorted(terms, held)
+        at, held = at[at < len(terms)], held[at < len(terms)]
+        docs.append(at[terms[at] == held])
     w, v = model.weights, model.factors
     seen_w, seen_v, seen_b = np.full(len(terms), 1.0), np.full(v.shape, 1.0), 1.0
-    weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
+    weight = np.where(labels == 1, TOXIC_WEIGHT, 1.0)
     for _ in range(EPOCHS):
         for i in rng.permutation(len(docs)):
             x = docs[i]
@@ -110,9 +120,9 @@ def fit(term_lists: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Fact
             seen_w[x] += gw * gw
             seen_v[x] += gv * gv
             seen_b += slope * slope
-            w[x] -= 0.1 * gw / np.sqrt(seen_w[x])
+            w[x] -= 0.3 * gw / np.sqrt(seen_w[x])
             v[x] -= 0.02 * gv / np.sqrt(seen_v[x])
-            model.bias -= 0.1 * slope / np.sqrt(seen_b)
+            model.bias -= 0.3 * slope / np.sqrt(seen_b)
     return model
 
 
