@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake import schemas as S
+from orderlake.functions.money import minus, percent_text, times
 from orderlake.operators.marts import ranked_top
+from orderlake.operators.ranking import rank_all
 
 def not_future() -> Column:
     """Rows without the future-dated flag: order dates past the run date would distort trends."""
@@ -82,11 +84,8 @@ def product_value_vs_volume(silver: DataFrame) -> DataFrame:
     per = per.withColumn("revenue_per_order", _ratio(F.col("revenue"), F.col("orders"))).withColumn(
         "avg_selling_price", _ratio(F.col("revenue"), F.col("units"))
     )
-    return (
-        per.withColumn("value_rank", F.rank().over(Window.orderBy(F.desc_nulls_last("revenue_per_order"))))
-        .withColumn("volume_rank", F.rank().over(Window.orderBy(F.desc_nulls_last("units"))))
-        .withColumn("rank_gap", F.col("volume_rank") - F.col("value_rank"))
-    )
+    per = rank_all(rank_all(per, "revenue_per_order", "value_rank"), "units", "volume_rank")
+    return per.withColumn("rank_gap", F.col("volume_rank") - F.col("value_rank"))
 
 
 def top_products_by_state(silver: DataFrame, start, end, n: int = 5) -> DataFrame:
@@ -94,7 +93,7 @@ def top_products_by_state(silver: DataFrame, start, end, n: int = 5) -> DataFram
     lines = silver.where(_in_range(start, end) & F.col("shipping_state").isNotNull())
     per = lines.groupBy("shipping_state", "product_name").agg(_money(F.sum("revenue")).alias("revenue"))
     national = lines.groupBy("product_name").agg(F.sum("revenue").alias("_product_total"))
-    grand = F.sum("_product_total").over(Window.partitionBy())
+    grand = lines.agg(F.sum("revenue")).scalar()
     national = national.withColumn("national_share", _ratio(F.col("_product_total"), grand)).select(
         "product_name", "national_share"
     )
@@ -126,24 +125,29 @@ def state_product_outliers(silver: DataFrame, min_lines: int = 5, z: float = 1.9
         "product_name", "shipping_state", F.col("revenue").cast("double").alias("r")
     )
     m = lines.groupBy("product_name", "shipping_state").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("r").alias("s1"), F.sum(F.col("r") * F.col("r")).alias("s2")
+        F.count(F.lit(1)).alias("lines"), F.sum("r").alias("s1"), F.sum(F.col("r") * F.col("r")).alias("s2"), F.min("r").alias("lo"), F.max("r").alias("hi")
     )
     pw = Window.partitionBy("product_name")
+    before, after = (pw.orderBy("shipping_state").rowsBetween(*r) for r in ((Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)))
     m = m.withColumns(
         {
             "other_lines": F.sum("lines").over(pw) - F.col("lines"),
             "o1": F.sum("s1").over(pw) - F.col("s1"),
             "o2": F.sum("s2").over(pw) - F.col("s2"),
+            "olo": F.least(F.min("lo").over(before), F.min("lo").over(after)),
+            "ohi": F.greatest(F.max("hi").over(before), F.max("hi").over(after)),
         }
     ).where(F.col("lines") >= min_lines)
     mean = F.try_divide(F.col("s1"), F.col("lines"))
     other_mean = F.try_divide(F.col("o1"), F.col("other_lines"))
 
-    def var(s1: Column, s2: Column, k: Column) -> Column:
-        return F.greatest(F.try_divide(s2 - F.try_divide(s1 * s1, k), k - 1), F.lit(0.0))
+    def var(s1: str, s2: str, k: Column, lo: str, hi: str) -> Column:
+        """Variance from moments; equal values have none, whatever rounding leaves."""
+        spread = F.greatest(F.try_divide(F.col(s2) - F.try_divide(F.col(s1) * F.col(s1), k), k - 1), F.lit(0.0))
+        return F.when(F.col(lo) == F.col(hi), 0.0).otherwise(spread)
 
-    v1 = var(F.col("s1"), F.col("s2"), F.col("lines"))
-    v2 = var(F.col("o1"), F.col("o2"), F.col("other_lines"))
+    v1 = var("s1", "s2", F.col("lines"), "lo", "hi")
+    v2 = var("o1", "o2", F.col("other_lines"), "olo", "ohi")
     se = F.sqrt(F.try_divide(v1, F.col("lines")) + F.try_divide(v2, F.col("other_lines")))
     t = F.when((F.col("lines") >= 2) & (F.col("other_lines") >= 2) & (se > 0), F.try_divide(mean - other_mean, se))
     label = F.when(t > z, F.lit("over")).when(t < -z, F.lit("under")).otherwise(F.lit("neutral"))
@@ -314,22 +318,21 @@ def promotion_priority(silver: DataFrame, level: str, as_of, days: int = 28) ->
         F.sum(F.when(recent, F.col("quantity")).otherwise(0)).alias("_recent_units"),
         F.sum("revenue").alias("_rev"),
     )
-    per = per.withColumn("_all_rev", F.sum("_rev").over(Window.partitionBy())).where(F.col("item").isNotNull())
+    per = per.withColumn("_all_rev", lines.agg(F.sum("revenue")).scalar()).where(F.col("item").isNotNull())
     per = per.withColumn("recent_units_per_day", F.col("_recent_units") / F.lit(float(days))).withColumn(
         "revenue_share", _ratio(F.col("_rev"), F.col("_all_rev"))
     )
-    whole = Window.partitionBy()
-    items = F.count(F.lit(1)).over(whole)
+    items = per.count()
 
-    def pct(c: str) -> Column:
-        r = F.rank().over(Window.orderBy(F.asc(c)))
-        return F.when(items > 1, (r - 1) / (items - 1)).otherwise(F.lit(0.0)).cast("double")
+    def pct(rank: str) -> Column:
+        """Share of the other items ranked below; ranks count from the largest value."""
+        return (F.lit(items) - F.col(rank) - (F.col(f"{rank}_ties") - 1)) / F.lit(float(max(items - 1, 1)))
 
-    per = per.withColumn("velocity_pct", pct("recent_units_per_day")).withColumn("revenue_pct", pct("revenue_share"))
+    per = rank_all(rank_all(per, "recent_units_per_day", "_v", ties=True), "revenue_share", "_r", ties=True)
+    per = per.withColumns({"velocity_pct": pct("_v"), "revenue_pct": pct("_r")})
     per = per.withColumn("priority", (F.col("velocity_pct") + F.col("revenue_pct")) / 2)
-    return per.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("priority"), F.asc("item"))).cast("int")
-    ).select("item", "recent_units_per_day", "revenue_share", "velocity_pct", "revenue_pct", "priority", "rank")
+    ranked = rank_all(per, "priority", "rank", tie_breaker="item")
+    return ranked.select("item", "recent_units_per_day", "revenue_share", "velocity_pct", "revenue_pct", "priority", "rank")
 
 
 def price_tier_mix(silver: DataFrame, tiers: int = 3) -> DataFrame:
@@ -371,7 +374,7 @@ def product_state_trend(silver: DataFrame, product: str) -> DataFrame:
         _money(F.sum("revenue")).alias("revenue")
     )
     out = _period_series(per, ["shipping_state"], "revenue", "month", F.lit(0).cast(S.MONEY))
-    out = out.withColumn("mom_change", _money(F.col("revenue") - F.col("prev_revenue")))
+    out = out.withColumn("mom_change", minus(F.col("revenue"), F.col("prev_revenue")))
     out = out.withColumn("mom_pct", F.when(F.col("prev_revenue") != 0, _ratio(F.col("mom_change"), F.col("prev_revenue"))))
     # One row per state and month of one product: a small table, ranked whole.
     out = out.withColumn("state_revenue", _money(F.sum("revenue").over(Window.partitionBy("shipping_state"))))
@@ -393,10 +396,9 @@ def last_month_summary(silver: DataFrame, as_of) -> DataFrame:
     a = _d(as_of)
     month = F.add_months(F.trunc(a, "month"), -1)
     prior = F.add_months(F.trunc(a, "month"), -2)
-    in_month = F.trunc(F.col("order_date"), "month") == month
-    in_prior = F.trunc(F.col("order_date"), "month") == prior
-    lines = silver.where(in_month | in_prior).select(
-        in_month.alias("cur"), "order_id", "quantity", "revenue", "customer_id"
+    # Plain date bounds reach the Parquet scan.
+    lines = silver.where((F.col("order_date") >= prior) & (F.col("order_date") < F.trunc(a, "month"))).select(
+        (F.col("order_date") >= month).alias("cur"), "order_id", "quantity", "revenue", "customer_id"
     )
     agg = lines.agg(
         _money(F.coalesce(F.sum(F.when(F.col("cur"), F.col("revenue"))), F.lit(0))).alias("revenue"),
@@ -407,14 +409,10 @@ def last_month_summary(silver: DataFrame, as_of) -> DataFrame:
     )
     pct = F.when(
         F.col("prev_revenue") != 0,
-        _ratio(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue")) * 100,
+        _ratio(minus(F.col("revenue"), F.col("prev_revenue")), F.col("prev_revenue")) * 100,
     )
     rev_text = F.concat(F.lit("$"), F.format_number(F.round(F.col("revenue"), 2), 2))
-    change_pct_dec = F.when(
-        F.col("prev_revenue") != 0,
-        F.round((F.col("revenue") - F.col("prev_revenue")) * 100 / F.col("prev_revenue"), 1),
-    )
-    change_text = F.concat(change_pct_dec.cast("decimal(38,1)").cast("string"), F.lit("%"))
+    change_text = percent_text(minus(F.col("revenue"), F.col("prev_revenue")), F.col("prev_revenue"))
     return agg.select(
         month.alias("month"),
         "revenue",
@@ -453,7 +451,7 @@ def yesterday_vs_last_week(silver: DataFrame, as_of) -> DataFrame:
             ),
         )
     )
-    per = per.withColumn("change", _money(F.col("revenue_yesterday") - F.col("revenue_last_week")))
+    per = per.withColumn("change", minus(F.col("revenue_yesterday"), F.col("revenue_last_week")))
     return per.withColumn(
         "change_pct", F.when(F.col("revenue_last_week") != 0, _ratio(F.col("change"), F.col("revenue_last_week")))
     )
@@ -481,9 +479,9 @@ def category_margin(silver: DataFrame, costs: DataFrame) -> DataFrame:
     per = j.groupBy("category").agg(
         _money(F.sum("revenue")).alias("revenue"),
         _money(F.coalesce(F.sum(F.when(has, F.col("revenue"))), F.lit(0))).alias("costed_revenue"),
-        _money(F.coalesce(F.sum(F.when(has, F.col("quantity") * F.col("unit_cost"))), F.lit(0))).alias("cost"),
+        _money(F.coalesce(F.sum(F.when(has, times(F.col("quantity"), F.col("unit_cost")))), F.lit(0))).alias("cost"),
     )
-    per = per.withColumn("margin", _money(F.col("costed_revenue") - F.col("cost")))
+    per = per.withColumn("margin", minus(F.col("costed_revenue"), F.col("cost")))
     return per.select(
         "category",
         "revenue",
@@ -491,7 +489,7 @@ def category_margin(silver: DataFrame, costs: DataFrame) -> DataFrame:
         "cost",
         "margin",
         F.when(F.col("costed_revenue") != 0, _ratio(F.col("margin"), F.col("costed_revenue"))).alias("margin_pct"),
-        _money(F.col("revenue") - F.col("costed_revenue")).alias("uncovered_revenue"),
+        minus(F.col("revenue"), F.col("costed_revenue")).alias("uncovered_revenue"),
     )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake import schemas as S
+from orderlake.functions.money import differs_from_product
 from orderlake.functions.parsing import parse_date, parse_integer, parse_money
 from orderlake.functions.text import EMAIL_PATTERN, ZIP_PATTERN, title_case, utrim
 from orderlake.sources.tables import ROW_ID, spread
@@ -92,20 +93,8 @@ def row_rules() -> list[tuple[str, Column]]:
 
 
 def revenue_mismatch(quantity: Column, unit_price: Column, revenue: Column) -> Column:
-    """|revenue - quantity x unit_price| > 0.01, computed without rounding.
-
-    ``bigint x decimal(38,9)`` would drop to six decimals, so the operands are narrowed to
-    ``decimal(9,0)``, ``decimal(27,9)`` and ``decimal(37,9)``, where product and difference
-    are exact.  Values too wide for that fall back to a double comparison.
-    """
-    q = quantity.try_cast(T.DecimalType(9, 0))
-    p = unit_price.try_cast(T.DecimalType(27, 9))
-    r = revenue.try_cast(T.DecimalType(37, 9))
-    exact = F.abs(r - q * p) > F.lit(0.01).cast(T.DecimalType(3, 2))
-    wide = F.abs(revenue.cast("double") - quantity.cast("double") * unit_price.cast("double")) > 0.01
-    fits = q.isNotNull() & p.isNotNull() & r.isNotNull()
-    present = quantity.isNotNull() & unit_price.isNotNull() & revenue.isNotNull()
-    return F.when(present, F.when(fits, exact).otherwise(wide))
+    """|revenue - quantity x unit_price| > 0.01, computed exactly."""
+    return differs_from_product(revenue, quantity, unit_price, "0.01")
 
 
 def flag_rules(as_of: dt.date | str | Column) -> list[tuple[str, Column]]:

@@ -34,11 +34,14 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (decimal.Decimal, float, int)):
-        f = float(v)
-        if math.isnan(f):
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == v.to_integral_value() else v.normalize()
+    if isinstance(v, float):
+        if math.isnan(v):
             return "nan"
-        return round(f, 6) if abs(f) < 1e6 else float(f"{f:.9e}")
+        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9e}")
+    if isinstance(v, int):
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -56,7 +59,7 @@ def normalise(rows) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, root: str, sql: str, float_tol: float = 1e-6):
-    """The Spark result equals the DuckDB query's rows, as multisets, columns by name."""
+    """The Spark result equals the DuckDB query's rows, as multisets, columns by name; only floats may be close."""
     cols, expected = duckdb_rows(root, sql)
     actual_cols = spark_df.columns
     assert actual_cols == cols, f"columns differ: {actual_cols} vs {cols}"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from orderlake.operators import bundles as B
-from orderlake.operators.ranking import group_positions
+from orderlake.operators.ranking import group_positions, rank_all
 from orderlake.operators.validation import first_in_group_ids, ensure_row_id
 from orderlake.sources.tables import ROW_ID
 from rows import raw_frame, raw_row
@@ -26,9 +26,25 @@ def test_group_positions_match_row_number_with_a_hot_key(spark):
     rows += [(f"k{i % 40}", rnd.randint(0, 50), 10_000 + i) for i in range(400)]
     rows += [(None, rnd.randint(0, 5), 20_000 + i) for i in range(30)]
     df = spark.createDataFrame(rows, "k string, v int, id long")
-    got = group_positions(df, ["k"], [F.col("v"), F.col("id")], partitions=16)
-    want = df.withColumn("position", F.row_number().over(Window.partitionBy("k").orderBy("v", "id")))
-    assert _triples(got) == _triples(want)
+    df = df.unionByName(spark.createDataFrame([("single", 1, 30_000)], df.schema))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = _triples(group_positions(df, ["k"], [F.col("v"), F.col("id")]))
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    want = df.where("k is distinct from 'single'").withColumn("position", F.row_number().over(Window.partitionBy("k").orderBy("v", "id")))
+    assert got == _triples(want)
+
+
+def test_ranks_over_a_whole_table(spark):
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([None, 1.0, rnd.random(), float(rnd.randrange(9))])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    falling = Window.orderBy(F.desc_nulls_last("v"))
+    want = df.select("id", F.rank().over(falling), F.row_number().over(falling.orderBy(F.desc_nulls_last("v"), "id")))
+    got = rank_all(rank_all(df, "v", "r"), "v", "n", tie_breaker="id").select("id", "r", "n")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert rank_all(df.limit(0), "v", "r").count() == 0
 
 
 def test_first_in_group_matches_window_with_copies(spark):
