@@ -22,11 +22,16 @@ def layers_from_tables(
     label: str,
     copy: Iterable[str] = (),
     read_in_place: Iterable[str] = ("raw_orders",),
+    history: Iterable[str] = (),
 ) -> Layers:
-    """Fresh layers under the warehouse; ``copy`` tables are written in, ``read_in_place`` ones referenced."""
+    """Fresh layers under the warehouse.
+
+    ``copy`` tables are written in, ``read_in_place`` ones only read, and ``history`` ones
+    continued: new loads are written beside them.
+    """
     copy = list(copy)
     paths = {name: table_path(root, name) for name in read_in_place if name not in copy}
-    layers = Layers(root=fresh_dir(spark, label), paths=paths)
+    layers = Layers(root=fresh_dir(spark, label), paths=paths, history={name: table_path(root, name) for name in history})
     run_concurrently([_copier(spark, root, layers, name) for name in copy])
     create_layer_tables(spark, layers)
     return layers

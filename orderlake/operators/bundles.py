@@ -22,10 +22,8 @@ from orderlake.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-# Budget of cells (orders x products) of one bucket's incidence block, and the bounds on
-# orders per bucket; together they keep each task's matrices to tens of megabytes.
-CELLS_PER_BUCKET = 50_000_000
-MIN_ORDERS_PER_BUCKET = 1_000
+# Cells of the largest matrix that a task holds at a time, and the most orders in a bucket.
+CELLS = 20_000_000
 MAX_ORDERS_PER_BUCKET = 200_000
 
 _PAIR_SCHEMA = T.StructType(
@@ -47,19 +45,34 @@ def _bucket_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
     products, p_idx = np.unique(pdf["product_name"].to_numpy(dtype=object), return_inverse=True)
     if len(products) < 2:
         return pd.DataFrame(columns=["_scope", "product_a", "product_b", "together"])
-    incidence = np.zeros((len(orders), len(products)), dtype=np.float32)
-    incidence[o_idx, p_idx] = 1.0
-    co = incidence.T @ incidence
-    a, b = np.nonzero(np.triu(co, k=1))
     # np.unique sorts by code point, so index order is name order and a < b holds.
-    return pd.DataFrame(
-        {
-            "_scope": scope,
-            "product_a": products[a],
-            "product_b": products[b],
-            "together": np.rint(co[a, b]).astype(np.int64),
-        }
-    )
+    parts = [_block_pairs(o_idx, p_idx, len(orders), len(products), start) for start in range(0, len(products), _block(len(orders), len(products)))]
+    a, b, together = (np.concatenate(x) for x in zip(*parts))
+    return pd.DataFrame({"_scope": scope, "product_a": products[a], "product_b": products[b], "together": together})
+
+
+def _block(orders: int, products: int) -> int:
+    """Products handled at a time, so that neither matrix exceeds ``CELLS``."""
+    return max(1, CELLS // max(orders, products))
+
+
+def _block_pairs(order: np.ndarray, product: np.ndarray, orders: int, products: int, start: int) -> tuple[np.ndarray, ...]:
+    """Pairs whose first product lies in the block from ``start`` on, and their common orders."""
+    width = min(_block(orders, products), products - start)
+    first = np.zeros((orders, width), np.float32)
+    inside = (product >= start) & (product < start + width)
+    first[order[inside], product[inside] - start] = 1.0
+    found = []
+    for other in range(start, products, width):
+        size = min(width, products - other)
+        second = np.zeros((orders, size), np.float32)
+        here = (product >= other) & (product < other + size)
+        second[order[here], product[here] - other] = 1.0
+        together = first.T @ second
+        a, b = np.nonzero(together)
+        later = b + other > a + start
+        found.append((a[later] + start, b[later] + other, np.rint(together[a[later], b[later]]).astype(np.int64)))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _pair_counts(baskets: DataFrame, buckets: int) -> DataFrame:
@@ -69,13 +82,17 @@ def _pair_counts(baskets: DataFrame, buckets: int) -> DataFrame:
 
 
 def _bucket_count(baskets: DataFrame) -> int:
-    """Buckets so that one bucket's incidence block stays within ``CELLS_PER_BUCKET``."""
+    """Buckets so that one bucket's orders times products stay near ``CELLS``.
+
+    A bucket has no more products than the catalogue, nor than its orders have lines.
+    """
     est = baskets.agg(
-        F.approx_count_distinct("order_id").alias("o"), F.approx_count_distinct("product_name").alias("p")
+        F.approx_count_distinct("order_id").alias("o"), F.approx_count_distinct("product_name").alias("p"), F.count(F.lit(1)).alias("n")
     ).first()
-    orders, products = (est["o"] or 0), max(1, est["p"] or 1)
-    per_bucket = min(MAX_ORDERS_PER_BUCKET, max(MIN_ORDERS_PER_BUCKET, CELLS_PER_BUCKET // products))
-    return max(1, math.ceil(orders / per_bucket))
+    orders = max(1, est["o"] or 0)
+    by_catalogue = CELLS // max(1, est["p"] or 0)
+    by_lines = math.isqrt(CELLS * orders // max(1, est["n"]))
+    return math.ceil(orders / max(1, min(MAX_ORDERS_PER_BUCKET, max(by_catalogue, by_lines))))
 
 
 def _bundles(baskets: DataFrame, min_orders: int, buckets: int | None) -> DataFrame:
@@ -84,10 +101,11 @@ def _bundles(baskets: DataFrame, min_orders: int, buckets: int | None) -> DataFr
     n_buckets = buckets or _bucket_count(baskets)
     pairs = _pair_counts(baskets, n_buckets).where(F.col("together") >= min_orders)
     per_product = baskets.groupBy("_scope", "product_name").agg(F.count(F.lit(1)).alias("n"))
+    # One row for each scope: the whole shop, or a state.
     totals = baskets.groupBy("_scope").agg(F.count_distinct("order_id").alias("total_orders"))
     a = per_product.select("_scope", F.col("product_name").alias("product_a"), F.col("n").alias("orders_a"))
     b = per_product.select("_scope", F.col("product_name").alias("product_b"), F.col("n").alias("orders_b"))
-    out = pairs.join(a, ["_scope", "product_a"]).join(b, ["_scope", "product_b"]).join(totals, "_scope")
+    out = pairs.join(a, ["_scope", "product_a"]).join(b, ["_scope", "product_b"]).join(F.broadcast(totals), "_scope")
     t, oa, ob, n = (F.col(c).cast("double") for c in ["together", "orders_a", "orders_b", "total_orders"])
     return out.select(
         "_scope",

@@ -1,52 +1,40 @@
 """Behavioural customer segments: k-means over each customer's product mix.
 
-Each customer becomes a vector of units per product, normalised to unit length so that
-the mix, not the volume, decides the segment.  Vectors are built with one grouped
-aggregate per customer (bounded by the number of products) and clustered with Spark ML's
-distributed k-means.
+Each customer becomes a sparse vector of units per product, normalised to unit length so that
+the mix, not the volume, decides the segment.  A vector is as long as the customer's own
+list of products, however large the catalogue is.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Normalizer, StringIndexer
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many products the dense vectors grow too wide; callers should pre-group products.
-MAX_PRODUCTS = 20_000
-
-
-def product_index(silver: DataFrame) -> DataFrame:
-    """Dense 0-based index of every product name, in name order (one row per product)."""
-    names = silver.where(F.col("product_name").isNotNull()).select("product_name").distinct()
-    # One row per product, checked against MAX_PRODUCTS by the caller: small enough to number whole.
-    return names.select(
-        "product_name", (F.row_number().over(Window.orderBy("product_name")) - 1).cast("int").alias("product_idx")
-    )
-
 
 def customer_segments_behavior(silver: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 30) -> DataFrame:
     """One row per customer: its segment (0 to k-1), its lines and units, and the segment's size."""
-    cust = silver.where(F.col("customer_id").isNotNull() & (F.col("customer_id") != ""))
-    # Check the width before numbering products: the index is broadcast and sets the vector size.
-    n_products = cust.where(F.col("product_name").isNotNull()).select("product_name").distinct().count()
-    if n_products > MAX_PRODUCTS:
-        raise ValueError(f"{n_products} products exceed {MAX_PRODUCTS}; group products before clustering")
-    index = product_index(cust)
+    lines = silver.where(F.col("customer_id").isNotNull() & (F.col("customer_id") != "") & F.col("product_name").isNotNull())
+    indexer = StringIndexer(inputCol="product_name", outputCol="product", stringOrderType="alphabetAsc").fit(lines)
+    products = len(indexer.labels)
     units = (
-        cust.join(F.broadcast(index), "product_name")
-        .groupBy("customer_id", "product_idx")
+        indexer.transform(lines)
+        .groupBy("customer_id", F.col("product").cast("int").alias("product"))
         .agg(F.sum("quantity").cast("double").alias("u"), F.count(F.lit(1)).alias("n"))
     )
     per_customer = units.groupBy("customer_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("product_idx", "u"))).alias("_m"),
+        F.sort_array(F.collect_list(F.struct("product", "u"))).alias("mix"),
         F.sum("n").alias("lines"),
         F.sum("u").cast("long").alias("units"),
     )
-    dense = F.transform(F.sequence(F.lit(0), F.lit(max(n_products - 1, 0))), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
-    vectors = per_customer.select("customer_id", "lines", "units", array_to_vector(dense).alias("mix"))
+
+    @F.udf(VectorUDT())
+    def vector(places, values):
+        return Vectors.sparse(products, places, values)
+
+    vectors = per_customer.select("customer_id", "lines", "units", vector("mix.product", "mix.u").alias("mix"))
     normed = Normalizer(inputCol="mix", outputCol="features", p=2.0).transform(vectors)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment").fit(normed)
     labelled = model.transform(normed).select("customer_id", F.col("segment").cast("int"), "lines", "units")

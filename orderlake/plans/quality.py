@@ -17,6 +17,7 @@ from orderlake.operators.validation import accepted_rows, rejected_rows, stage
 from orderlake.sources.layers import (
     SILVER_SORT,
     Layers,
+    loads_held,
     loads_present,
     overwrite_loads,
     overwrite_partition,
@@ -57,7 +58,9 @@ def run_dq_for_load(
     raw = _with_row_ids(read_layer_loads(spark, layers, "raw_orders", [load_date])).where(
         F.col("load_date") == F.lit(load_date)
     )
-    silver = read_layer(spark, layers, "silver_orders").where(F.col("load_date") != F.lit(load_date))
+    # Only the load's own order ids matter, so history is reduced to them before it is grouped.
+    ids = raw.select("order_id").distinct()
+    silver = read_layer(spark, layers, "silver_orders").where(F.col("load_date") != F.lit(load_date)).join(ids, "order_id", "left_semi")
     staged = _checkpointed(spark, stage(raw, silver, as_of, raw_history=False))
     overwrite_partition(
         accepted_rows(staged), layers.path("silver_orders"), {"load_date": load_date}, sort=SILVER_SORT
@@ -113,6 +116,30 @@ def backfill_dq(
     return accepted
 
 
+def validation_runs(loads: list[dt.date], held: set[dt.date]) -> list[list[dt.date]]:
+    """Cut loads, in the order they are to be validated, into runs that one pass can validate.
+
+    A pass over a run equals its loads one by one if dates rise within the run and silver holds
+    none of them but the first: earlier loads of a run must still see what silver holds for a
+    later one.
+    """
+    runs: list[list[dt.date]] = []
+    held = set(held)
+    for load in loads:
+        if runs and load > runs[-1][-1] and load not in held:
+            runs[-1].append(load)
+        else:
+            runs.append([load])
+        held.add(load)
+    return runs
+
+
+def validate_in_order(spark: SparkSession, layers: Layers, loads: list[dt.date], as_of: dt.date, now: dt.datetime) -> None:
+    """Validate stored raw loads as if one by one in the given order, in as few passes as that allows."""
+    for run in validation_runs(loads, loads_held(spark, layers, "silver_orders")):
+        backfill_dq(spark, layers, as_of, now, load_dates=run)
+
+
 def build_marts(silver: DataFrame) -> dict[str, DataFrame]:
     return {
         "fct_daily_revenue": M.fct_daily_revenue(silver),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import marts as M
@@ -32,7 +33,12 @@ def register_marts(silver: DataFrame, marts: dict[str, DataFrame] | None = None)
 
 def query_marts(spark: SparkSession, sql: str, args: dict[str, Any] | None = None) -> DataFrame:
     """Run one read-only question (a ``SELECT`` or ``WITH`` query) with bound parameters."""
-    head = sql.lstrip().split(None, 1)[0].upper() if sql.strip() else ""
-    if head not in ("SELECT", "WITH"):
+    words = sql.split(None, 1)
+    if not words or words[0].upper() not in ("SELECT", "WITH"):
         raise ValueError("only SELECT or WITH queries may be run over the marts")
+    try:
+        # Spark's grammar allows no command inside parentheses, whatever precedes it.
+        spark.sql(f"SELECT * FROM (\n{sql.rstrip().rstrip(';')}\n) AS question LIMIT 0", args=args or {})
+    except ParseException as error:
+        raise ValueError(f"not a query that only reads: {error}") from error
     return spark.sql(sql, args=args or {})

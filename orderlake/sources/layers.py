@@ -52,10 +52,16 @@ SILVER_SORT = ["order_date", "store_name"]
 
 @dataclass
 class Layers:
-    """Where each layer lives.  ``paths`` may point a layer at an existing table to read."""
+    """Where each layer lives.
+
+    ``paths`` may point a layer at an existing table to read.  ``history`` names a table that a
+    layer partitioned by load date continues: its loads are read in place until the layer holds
+    a partition of its own for them.
+    """
 
     root: str
     paths: dict[str, str] = field(default_factory=dict)
+    history: dict[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return self.paths.get(name) or os.path.join(self.root, name)
@@ -75,7 +81,7 @@ def run_concurrently(tasks: Iterable[Callable[[], object]], threads: int = WRITE
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def file_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -91,7 +97,7 @@ def create_layer_tables(spark: SparkSession, layers: Layers) -> DataFrame:
     rows, pending = [], []
     for name, schema in LAYER_SCHEMAS.items():
         path = layers.path(name)
-        created = not _exists(spark, path)
+        created = not file_exists(spark, path)
         if created:
             pending.append(_empty_table_writer(spark, schema, LAYER_PARTITIONS[name], path))
         rows.append((name, path, LAYER_PARTITIONS[name], len(schema.fields), created))
@@ -113,8 +119,8 @@ def read_layer_loads(spark: SparkSession, layers: Layers, name: str, load_dates:
     schema = LAYER_SCHEMAS[name]
     root = layers.path(name)
     folders = [_partition_dir(root, {"load_date": d}) for d in sorted(set(load_dates))]
-    present = [f for f in folders if _exists(spark, f)]
-    if not present or not _exists(spark, root) or not _is_dir(spark, root):
+    present = [f for f in folders if file_exists(spark, f)]
+    if not present or not file_exists(spark, root) or not _is_dir(spark, root):
         return read_layer(spark, layers, name).where(F.col("load_date").isin(list(load_dates)))
     return (
         spark.read.schema(schema)
@@ -140,7 +146,29 @@ def _empty_table_writer(spark: SparkSession, schema: T.StructType, parts: list[s
 def read_layer(spark: SparkSession, layers: Layers, name: str) -> DataFrame:
     """Read a layer with its declared schema, so partition values keep their types."""
     schema = LAYER_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(layers.path(name)).select(*[f.name for f in schema.fields])
+    columns = [f.name for f in schema.fields]
+    own = spark.read.schema(schema).parquet(layers.path(name)).select(*columns)
+    if name not in layers.history:
+        return own
+    earlier = spark.read.schema(schema).parquet(layers.history[name]).select(*columns)
+    return earlier.where(~F.col("load_date").isin(_own_loads(spark, layers, name))).unionByName(own)
+
+
+def _own_loads(spark: SparkSession, layers: Layers, name: str) -> list[dt.date]:
+    """Load dates with a partition folder of their own, empty ones included: a metadata listing."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(layers.path(name) + "/load_date=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    values = [st.getPath().getName().partition("=")[2] for st in fs.globStatus(pattern) or []]
+    return sorted(dt.date.fromisoformat(v) for v in values if v[:1].isdigit())
+
+
+def loads_held(spark: SparkSession, layers: Layers, name: str) -> set[dt.date]:
+    """Load dates that a layer or its history holds."""
+    held = set(_own_loads(spark, layers, name))
+    if name in layers.history:
+        held |= set(loads_present(spark.read.parquet(layers.history[name])))
+    return held
 
 
 def _partition_dir(path: str, spec: dict[str, object]) -> str:
@@ -176,15 +204,7 @@ def overwrite_loads(
     ``df`` are replaced), then each listed load that got no rows is overwritten empty.
     ``present``, the load dates that have rows, may be passed when already known.
     """
-    data = df.repartition("load_date")
-    if sort:
-        data = data.sortWithinPartitions(*sort)
-    (
-        data.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_date")
-        .parquet(path)
-    )
+    overwrite_partitions(df, path, ["load_date"], sort)
     if present is None:
         present = {r[0] for r in df.select("load_date").distinct().collect()}
     empty = spark.createDataFrame([], df.drop("load_date").schema)
@@ -193,6 +213,17 @@ def overwrite_loads(
     )
 
 
+def overwrite_partitions(df: DataFrame, path: str, keys: list[str], sort: list[str] | None = None) -> None:
+    """Replace the partitions that ``df`` has rows for.
+
+    Rows are gathered by partition, and a large partition is split by size over many tasks.
+    """
+    data = df.hint("rebalance", *keys)
+    if sort:
+        data = data.sortWithinPartitions(*keys, *sort)
+    data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+
 def _partition_writer(df: DataFrame, path: str, spec: dict[str, object]):
     def write() -> None:
         overwrite_partition(df, path, spec)
@@ -227,9 +258,9 @@ def copy_into_layer(spark: SparkSession, df: DataFrame, layers: Layers, name: st
     cols = [f.name for f in LAYER_SCHEMAS[name].fields]
     data = df.select(*cols)
     if parts:
-        data = data.repartition(*parts)
+        data = data.hint("rebalance", *parts)
     if name == "silver_orders":
-        data = data.sortWithinPartitions(*SILVER_SORT)
+        data = data.sortWithinPartitions(*parts, *SILVER_SORT)
     data.write.mode("overwrite").partitionBy(*parts).parquet(layers.path(name))
 
 

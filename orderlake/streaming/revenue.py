@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas as S
 from orderlake.operators import marts as M
+from orderlake.sources.layers import overwrite_partitions
 
 GROUP = ["order_date", "store_name", "category"]
 
@@ -39,13 +40,7 @@ def update_daily_revenue(spark: SparkSession, root: str, batch: DataFrame, batch
         .agg(F.sum("quantity").alias("units"), F.sum("revenue").cast(S.MONEY).alias("revenue"))
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
     )
-    (
-        partial.repartition("order_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_date", "batch_id")
-        .parquet(state_path(root))
-    )
+    overwrite_partitions(partial, state_path(root), ["order_date", "batch_id"])
     days = [r[0] for r in batch.select("order_date").distinct().collect()]
     if not days:
         return
@@ -56,13 +51,7 @@ def update_daily_revenue(spark: SparkSession, root: str, batch: DataFrame, batch
         F.sum("revenue").cast(S.MONEY).alias("revenue"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
-    (
-        mart.repartition("order_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_date")
-        .parquet(mart_path(root))
-    )
+    overwrite_partitions(mart, mart_path(root), ["order_date"])
 
 
 def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -4,10 +4,10 @@ Files arrive whole, in ``(loaded_at, source_file)`` order.  Each file's load dat
 validated again over all raw rows of that date seen so far; the cross-load reason sees
 silver, which holds what earlier validations accepted.
 
-Within a micro-batch, files are cut into runs in which load dates strictly increase and
-do not repeat.  Validating a run in one pass equals validating its files one by one (each
-later load sees the earlier ones' accepted rows through the raw history), so a batch costs
-one validation pass per run instead of one per file.
+Within a micro-batch, files are cut into runs of new loads with rising dates.  Validating a
+run in one pass equals validating its files one by one (each later load sees the earlier ones'
+accepted rows through the raw history), so a batch costs one validation pass per run instead
+of one per file, and the result does not depend on how files fall into batches.
 """
 
 from __future__ import annotations
@@ -20,19 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas as S
 from orderlake.plans import quality as Q
-from orderlake.sources.layers import Layers
+from orderlake.sources.layers import Layers, loads_held, overwrite_partitions
 from orderlake.sources.tables import shared_dir
 
 
-def arrival_runs(files: list[tuple[dt.datetime, str, dt.date]]) -> list[list[tuple[dt.datetime, str, dt.date]]]:
-    """Split files (in arrival order) into runs whose load dates strictly increase."""
-    runs: list[list[tuple[dt.datetime, str, dt.date]]] = []
-    for f in files:
-        if runs and f[2] > runs[-1][-1][2]:
-            runs[-1].append(f)
-        else:
-            runs.append([f])
-    return runs
+def arrival_runs(files: list[tuple[dt.datetime, str, dt.date]], held: set[dt.date]) -> list[list[tuple[dt.datetime, str, dt.date]]]:
+    """Split files, in arrival order, so that one pass can validate each run of loads."""
+    rest = iter(files)
+    return [[next(rest) for _ in run] for run in Q.validation_runs([f[2] for f in files], held)]
 
 
 def validate_batch(
@@ -45,17 +40,11 @@ def validate_batch(
         (r["loaded_at"], r["source_file"], r["load_date"])
         for r in batch.select("loaded_at", "source_file", "load_date").distinct().collect()
     )
-    for run in arrival_runs(files):
-        names = [f[1] for f in run]
-        rows = batch.where(F.col("source_file").isin(names))
-        (
-            rows.repartition("load_date", "source_file")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_date", "source_file")
-            .parquet(layers.path("raw_orders"))
-        )
-        Q.backfill_dq(spark, layers, as_of, now, load_dates=sorted({f[2] for f in run}))
+    held = loads_held(spark, layers, "silver_orders")
+    for run in arrival_runs(files, held):
+        rows = batch.where(F.col("source_file").isin([f[1] for f in run]))
+        overwrite_partitions(rows, layers.path("raw_orders"), ["load_date", "source_file"])
+        Q.backfill_dq(spark, layers, as_of, now, load_dates=[f[2] for f in run])
 
 
 def start_validation_stream(

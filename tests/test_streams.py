@@ -41,8 +41,32 @@ def test_arrival_runs():
     def f(t, ld):
         return (dt.datetime(2026, 1, t), f"f{t}", dt.date(2026, 1, ld))
 
-    runs = V.arrival_runs([f(1, 1), f(2, 2), f(3, 1), f(4, 3), f(5, 3)])
-    assert [[x[1] for x in r] for r in runs] == [["f1", "f2"], ["f3", "f4"], ["f5"]]
+    files = [f(1, 1), f(2, 2), f(3, 1), f(4, 3), f(5, 3)]
+    names = lambda held: [[x[1] for x in r] for r in V.arrival_runs(files, held)]
+    assert names(set()) == [["f1", "f2"], ["f3", "f4"], ["f5"]]
+    assert names({dt.date(2026, 1, 2)}) == [["f1"], ["f2"], ["f3", "f4"], ["f5"]]
+
+
+def test_validation_does_not_depend_on_how_files_fall_into_batches(spark):
+    """The second day holds an order that the first day brings again, and then gets another file."""
+    day1, day2 = dt.date(2026, 5, 17), dt.date(2026, 5, 18)
+    at = lambda hour: dt.datetime(2026, 5, 19, hour, tzinfo=dt.timezone.utc)
+    files = [
+        [raw_row(day2, order_id="X", loaded_at=at(1))],
+        [raw_row(day1, order_id="X", loaded_at=at(2))],
+        [raw_row(day2, order_id="Y", source_file="orders_20260518_b.csv", loaded_at=at(3))],
+    ]
+    results = []
+    for sizes in ([1, 1, 1], [1, 2], [2, 1], [3]):
+        layers = Layers(root=tempfile.mkdtemp(prefix="batches-"))
+        create_layer_tables(spark, layers)
+        rest = iter(files)
+        for size in sizes:
+            rows = [row for _ in range(size) for row in next(rest)]
+            V.validate_batch(spark, layers, raw_frame(spark, rows), dt.date(2026, 5, 20), at(4))
+        silver = read_layer(spark, layers, "silver_orders").select("order_id", "load_date")
+        results.append(sorted(map(tuple, silver.collect())))
+    assert results == [[("X", day2), ("Y", day2)]] * 4
 
 
 def test_validation_stream_equals_file_by_file(spark):
