@@ -40,7 +40,7 @@ def integer_vectors(rows: DataFrame, scale: int = 256) -> DataFrame:
     return kept.select("vec_id", F.monotonically_increasing_id().alias("uid"), v.alias("v")).checkpoint()
 
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
+def _matrix(vectors: pd.Series | list, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones are filled up with zeros."""
     out = np.zeros((len(vectors), width), np.int64)
     for row, v in zip(out, vectors):
@@ -50,8 +50,8 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 
 def rotation(vectors: DataFrame, width: int, sample: int = ROTATION_SAMPLE) -> np.ndarray:
     """Right singular vectors of a bounded sample, those with most weight first."""
-    chosen = vectors.orderBy(F.xxhash64("uid"), "uid").limit(sample).select("v").toPandas()
-    x = _matrix(chosen["v"], width).astype(float)
+    chosen = vectors.orderBy(F.xxhash64("uid"), "uid").limit(sample).select("v").toArrow()
+    x = _matrix(chosen["v"].to_pylist(), width).astype(float)
     return np.linalg.eigh(x.T @ x)[1][:, ::-1]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents used for training, at most about this many, whatever the corpus holds.
-MAX_TRAINING_DOCS = 8_000
+MAX_TRAINING_DOCS = 5_000
 #: Word beginnings of these lengths are terms too, so unseen forms of a known stem count.
 STEMS = (3, 4, 5, 6)
 #: A term needs so many training documents, and a share of toxic ones among them that chance
@@ -140,9 +140,8 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, max_docs: int = MAX
         return pd.Series([hashed_terms(t).tobytes() for t in texts])
 
     named = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = named.select("doc_id", "label", terms("text").alias("terms")).dropDuplicates(["doc_id"]).toPandas()
-    rows = rows.sort_values("doc_id")
-    return fit([np.frombuffer(t, np.uint32) for t in rows["terms"]], rows["label"].to_numpy(np.int64))
+    rows = named.select("doc_id", "label", terms("text").alias("terms")).dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    return fit([np.frombuffer(t, np.uint32) for t in rows["terms"].to_pylist()], rows["label"].to_numpy().astype(np.int64))
 
 
 def toxicity(text: Column, model: FactorizationMachine) -> Column:
