@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch.  A quarter of the size of a sketch
+# at 1%, which most days and stores do not need.
+DISTINCT_RSD = 0.02
 # Quantile sketch accuracy: rank error is at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 

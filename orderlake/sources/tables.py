@@ -56,7 +56,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints, set to a fresh local one only if unset."""
+    """The shared folder that ``spark.checkpoint.dir`` names.
+
+    A local session without the setting gets a fresh temporary folder.  On a cluster that would be
+    a different disk on every machine, so a missing setting is an error there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -65,6 +69,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="orderlake-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
