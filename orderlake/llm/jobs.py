@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import language, mixing, near_copies, packing, page_text, quality, repeats, search, secret_scan, toxicity
+from orderlake.llm import language, mixing, near_copies, packing, page_text
+from orderlake.llm import quality, repeats, search, secret_scan, toxicity
 from orderlake.sources.tables import read_table
 
 
@@ -25,7 +26,12 @@ def secret_report(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     found = secret_scan.secret_spans(docs, secret_scan.train_random_model(docs))
     count = lambda kind: F.size(F.filter("base", lambda s: s["name"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(secret_scan.written(F.col("base")), 256).alias("base_sha256"), secret_scan.written(F.col("spans")).alias("spans"))
+    return found.select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(secret_scan.written(F.col("base")), 256).alias("base_sha256"),
+        secret_scan.written(F.col("spans")).alias("spans"),
+    )
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

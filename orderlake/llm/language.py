@@ -42,9 +42,12 @@ def train_dictionaries(docs: DataFrame, learn: Column) -> dict[str, bytes]:
     known = docs.filter(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     seed = F.xxhash64("doc_id", "text")
     start = 1 + F.pmod(seed, F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1)))
-    passages = known.select("lang", seed.alias("seed"), F.lower(F.substring("text", start.cast("int"), F.lit(PASSAGE_CHARS))).alias("passage"))
-    chosen = passages.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("seed", "passage"))).filter(F.col("n") <= PASSAGES)
-    texts = {r["lang"]: r["texts"] for r in chosen.groupBy("lang").agg(F.sort_array(F.collect_list("passage")).alias("texts")).collect()}
+    passage = F.lower(F.substring("text", start.cast("int"), F.lit(PASSAGE_CHARS)))
+    passages = known.select("lang", seed.alias("seed"), passage.alias("passage"))
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("seed", "passage"))
+    chosen = passages.withColumn("n", number).filter(F.col("n") <= PASSAGES)
+    by_language = chosen.groupBy("lang").agg(F.sort_array(F.collect_list("passage")).alias("texts"))
+    texts = {r["lang"]: r["texts"] for r in by_language.collect()}
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     return {lang: "\n".join(texts[lang]).encode() for lang in sorted(texts, key=lambda x: (-counts[x], x))}
 

@@ -33,7 +33,12 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("null"))
 
 
-def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, total_share: float = TOTAL_SHARE, max_epochs: float = MAX_EPOCHS) -> DataFrame:
+def source_targets(
+    sizes: DataFrame,
+    weights: tuple[float, ...] = SOURCE_WEIGHTS,
+    total_share: float = TOTAL_SHARE,
+    max_epochs: float = MAX_EPOCHS,
+) -> DataFrame:
     """``(source_key, source_size, target)`` for rows of ``(source, size)``.
 
     Sources in order of code points, null last, receive ``weights`` in turn.  ``total_share``
@@ -55,8 +60,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
         F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn).alias("weight"),
         (F.sum("source_size").over(everything) * float(total_share)).alias("total"),
     )
-    before = Window.partitionBy(F.lit(0)).orderBy(F.col("limit") / F.col("weight"), "source_key").rowsBetween(Window.unboundedPreceding, -1)
-    held, weight_before = F.coalesce(F.sum("limit").over(before), F.lit(0.0)), F.coalesce(F.sum("weight").over(before), F.lit(0.0))
+    by_limit = Window.partitionBy(F.lit(0)).orderBy(F.col("limit") / F.col("weight"), "source_key")
+    before = by_limit.rowsBetween(Window.unboundedPreceding, -1)
+    held, weight_before = (F.coalesce(F.sum(c).over(before), F.lit(0.0)) for c in ("limit", "weight"))
     rows = rows.withColumn("level", (F.col("total") - held) / (F.sum("weight").over(everything) - weight_before))
     level = F.max("level").over(everything)
     return rows.select("source_key", "source_size", F.least("limit", level * F.col("weight")).alias("target"))
@@ -72,7 +78,8 @@ def mix(rows: DataFrame, targets: DataFrame, count: int) -> DataFrame:
     uniform = (F.shiftrightunsigned(F.xxhash64("seed", F.lit("draw")), 11) + 0.5) / float(1 << 53)
     keyed = rows.withColumn("key", -F.log(uniform) / F.col("weight"))
     order = [F.col("key"), F.col("seed"), F.col("size")]
-    summed = totals_before(keyed, "source_key", F.least(1 - F.exp(-F.col("key")), F.lit(1 - 1e-12)), order, "size", count, "before")
+    place = F.least(1 - F.exp(-F.col("key")), F.lit(1 - 1e-12))
+    summed = totals_before(keyed, "source_key", place, order, "size", count, "before")
     joined = summed.join(targets.withColumnRenamed("source_key", "_key"), F.col("source_key") == F.col("_key")).drop("_key")
     epochs = F.coalesce(F.floor(F.try_divide("target", F.col("source_size").cast("double"))), F.lit(0)).cast("long")
     rest = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
@@ -87,9 +94,15 @@ def quality_weight(quality: Column) -> Column:
 
 def _weighted(docs: DataFrame, labels: DataFrame, *carried: Column) -> DataFrame:
     quality = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.max("quality").alias("quality"))
-    text = F.col("text")
-    rows = docs.select("doc_id", _source_key(F.col("source")).alias("source_key"), word_count(text).alias("size"), F.xxhash64("doc_id", "text").alias("seed"), *carried)
-    return rows.join(quality, F.col("doc_id") == F.col("labelled"), "left").withColumn("weight", quality_weight(F.col("quality"))).drop("labelled", "quality")
+    rows = docs.select(
+        "doc_id",
+        _source_key(F.col("source")).alias("source_key"),
+        word_count(F.col("text")).alias("size"),
+        F.xxhash64("doc_id", "text").alias("seed"),
+        *carried,
+    )
+    rows = rows.join(quality, F.col("doc_id") == F.col("labelled"), "left")
+    return rows.withColumn("weight", quality_weight(F.col("quality"))).drop("labelled", "quality")
 
 
 def _targets(docs: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     ends = ends[min(shingle_words, len(words)) - 1 :].tolist()
     votes = np.zeros(BITS, np.int64)
     for i in range(0, len(starts), _CHUNK):
-        hashes = [xxhash.xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in zip(starts[i : i + _CHUNK], ends[i : i + _CHUNK])]
+        places = zip(starts[i : i + _CHUNK], ends[i : i + _CHUNK])
+        hashes = [xxhash.xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in places]
         bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         votes += bits.sum(axis=0, dtype=np.int64)
     return int(np.packbits(votes * 2 > len(starts), bitorder="little").view("<i8")[0])
@@ -69,7 +70,8 @@ def _distance_tables(fp: Column) -> dict[str, Column]:
     """Distances to the references, eight to a long."""
     tables = {}
     for t in range(0, REFERENCES, 8):
-        parts = [F.shiftleft(F.bit_count(fp.bitwiseXOR(F.lit(r))).cast("long"), 8 * i) for i, r in enumerate(_references()[t : t + 8])]
+        distances = [F.bit_count(fp.bitwiseXOR(F.lit(r))).cast("long") for r in _references()[t : t + 8]]
+        parts = [F.shiftleft(d, 8 * i) for i, d in enumerate(distances)]
         tables[f"d{t // 8}"] = reduce(lambda a, b: a.bitwiseOR(b), parts)
     return tables
 
@@ -105,9 +107,11 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         *[c.alias(n) for n, c in _distance_tables(fp).items()],
         F.posexplode(F.array(*[fp.bitwiseAND(F.lit(m)) for m in masks])).alias("mask", "bits"),
     )
-    near = (_largest_difference("a", "b") <= max_bits) & (F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits)
+    differing = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp")))
+    near = (_largest_difference("a", "b") <= max_bits) & (differing <= max_bits)
     same = (F.col("a.mask") == F.col("b.mask")) & (F.col("a.bits") == F.col("b.bits")) & (F.col("a.fp") < F.col("b.fp"))
-    return keyed.alias("a").join(keyed.alias("b"), same & near).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")).distinct()
+    pairs = keyed.alias("a").join(keyed.alias("b"), same & near)
+    return pairs.select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")).distinct()
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -122,7 +126,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     marked = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     linked = connected_components(fingerprint_links(marked, max_bits))
-    grouped = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    grouped = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "fp"))
     named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     names = grouped.join(named, "component").select("fp", "component_id")
     return marked.join(names, "fp").select("doc_id", "fp", "component_id")
@@ -136,8 +141,10 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     groups = near_copy_groups(docs, shingle_words, max_bits)
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "fp")
     # Groups without any id are told apart by their fingerprints.
-    kept = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fp")).alias("nameless")).agg(F.min(first).alias("first"))
+    nameless = F.when(F.col("component_id").isNull(), F.col("fp")).alias("nameless")
+    kept = groups.groupBy("component_id", nameless).agg(F.min(first).alias("first"))
     kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.fp").alias("kept_fp"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), fingerprint(F.col("text"), shingle_words).alias("fp"))
+    fp = fingerprint(F.col("text"), shingle_words).alias("fp")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), fp)
     same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("fp") == F.col("kept_fp"))
     return rows.join(kept, same, "left_semi").dropDuplicates(["id", "fp"]).select("row.*")

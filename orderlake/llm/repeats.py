@@ -130,8 +130,10 @@ def window_runs(texts: DataFrame) -> DataFrame:
                 starts, counts, gram, ranks, loose = _runs(content, ends)
                 places, numbers, offsets = np.array(where, np.int64).T
                 piece = np.searchsorted(places, starts, "right") - 1
-                run = (starts - places[piece] + offsets[piece]) << _START_SHIFT | (counts - 1) << _TEXT_BITS | marks[numbers[piece]]
-                yield pd.DataFrame({"doc": docs[numbers[piece]], "run": run, "gram": _signed(gram), "rank": _signed(ranks), "loose": loose.astype(bool)})
+                first = starts - places[piece] + offsets[piece]
+                run = first << _START_SHIFT | (counts - 1) << _TEXT_BITS | marks[numbers[piece]]
+                found = {"doc": docs[numbers[piece]], "run": run, "gram": _signed(gram), "rank": _signed(ranks), "loose": loose}
+                yield pd.DataFrame(found).astype({"loose": bool})
 
     return texts.mapInPandas(rank, "doc long, run long, gram long, rank long, loose boolean")
 
@@ -186,12 +188,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     mark = F.pmod(F.xxhash64(content), F.lit(1 << _TEXT_BITS))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), doc.alias("doc"), mark.alias("mark"), content.alias("content"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    texts = docs.select(doc_id, doc.alias("doc"), mark.alias("mark"), content.alias("content"))
 
     by_gram = Window.partitionBy("gram")
     start = F.shiftright("run", _START_SHIFT)
     place = F.struct(F.col("doc"), start)
-    by_rank = Window.partitionBy("gram", "rank").orderBy("doc", start).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    by_rank = Window.partitionBy("gram", "rank").orderBy("doc", start).rowsBetween(*so_far)
     ranked = window_runs(texts.select("doc", "mark", "content")).select(
         "doc",
         "run",
@@ -201,15 +205,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         (F.min("rank").over(by_gram) != F.max("rank").over(by_gram)).alias("several"),
     )
     count = F.shiftright("run", _TEXT_BITS).bitwiseAND(F.lit((1 << _COUNT_BITS) - 1)) + 1
-    found = ranked.filter("copy or several or loose").select("doc", F.col("run").bitwiseAND(F.lit((1 << _TEXT_BITS) - 1)).alias("mark"), "run", "gram", "copy").checkpoint()
+    mark = F.col("run").bitwiseAND(F.lit((1 << _TEXT_BITS) - 1)).alias("mark")
+    found = ranked.filter("copy or several or loose").select("doc", mark, "run", "gram", "copy").checkpoint()
 
     copies = found.filter("copy").select("doc", "mark", start.alias("start"), (start + count + WINDOW - 1).alias("stop"))
     open_ = found.filter("not copy").groupBy("doc", "mark").agg(F.collect_set(F.struct("run", "gram")).alias("runs"))
     piece = F.substring("content", (start + 1).cast("int"), (count + WINDOW - 1).cast("int"))
-    pieces = texts.select("doc", "mark", "content").join(open_, ["doc", "mark"]).select("doc", "mark", "content", F.explode("runs").alias("r")).select("doc", "mark", "content", "r.run", "r.gram")
+    pieces = texts.join(open_, ["doc", "mark"]).select("doc", "mark", "content", F.inline("runs"))
     pieces = pieces.select("doc", "mark", "run", "gram", piece.alias("piece"))
     in_order = pieces.repartition("gram").sortWithinPartitions("gram", "doc", start, "run")
     resolved = in_order.mapInPandas(_first_windows, "doc long, mark long, start long, stop long")
 
     cuts = copies.unionByName(resolved).groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
-    return texts.join(cuts, ["doc", "mark"], "left").select("doc_id", "content", "cuts").mapInPandas(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    rows = texts.join(cuts, ["doc", "mark"], "left").select("doc_id", "content", "cuts")
+    return rows.mapInPandas(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

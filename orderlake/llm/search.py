@@ -62,11 +62,17 @@ def _packed(rows: DataFrame, width: int, size: int, count: int, name: str) -> Da
         matrix = _matrix(part["v"], width)
         order = np.argsort(-(matrix.astype(float) ** 2).sum(axis=1), kind="stable")
         vec_id = part["vec_id"].astype("Int64")
-        columns = {"uids": part["uid"].to_numpy(np.int64), "ids": vec_id.fillna(0).to_numpy(np.int64), "named": vec_id.notna().to_numpy(bool), "matrix": matrix}
+        columns = {
+            "uids": part["uid"].to_numpy(np.int64),
+            "ids": vec_id.fillna(0).to_numpy(np.int64),
+            "named": vec_id.notna().to_numpy(bool),
+            "matrix": matrix,
+        }
         return pd.DataFrame({f"{name}_{c}": [x[order].tobytes()] for c, x in columns.items()})
 
     key = F.pmod(F.xxhash64("uid", F.lit(name)), F.lit(max(1, ceil(count / size))))
-    return rows.groupBy(key.alias("pack")).applyInPandas(pack, ", ".join(f"{name}_{c} binary" for c in ("uids", "ids", "named", "matrix")))
+    schema = ", ".join(f"{name}_{c} binary" for c in ("uids", "ids", "named", "matrix"))
+    return rows.groupBy(key.alias("pack")).applyInPandas(pack, schema)
 
 
 class _Best:
@@ -94,7 +100,9 @@ class _Best:
         q = live[q]
         other = self.uids[q] != uids[v]
         q, v = q[other], v[other]
-        scores = np.concatenate([np.einsum("ij,ij->i", self.queries[q[i : i + 65536]], vectors[v[i : i + 65536]]) for i in range(0, len(q), 65536)] or [np.zeros(0, np.int64)])
+        scores = np.zeros(len(q), np.int64)
+        for part in (slice(i, i + 65536) for i in range(0, len(q), 65536)):
+            scores[part] = np.einsum("ij,ij->i", self.queries[q[part]], vectors[v[part]])
         merged = [np.concatenate(pair) for pair in zip(self.found, (q, scores, named[v].astype(np.int64), ids[v]))]
         order = np.lexsort((merged[3], -merged[2], -merged[1], merged[0]))
         merged = [m[order] for m in merged]
@@ -114,7 +122,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     count, width = vectors.agg(F.count("*"), F.max(F.size("v"))).first()
     turn = rotation(vectors, width or 0)
     slices = max(1, ceil((count or 0) / SLICE))
-    stored = _packed(vectors, width or 0, SLICE, count or 0, "v").withColumn("slice", F.pmod(F.xxhash64("v_uids"), F.lit(slices)))
+    stored = _packed(vectors, width or 0, SLICE, count or 0, "v")
+    stored = stored.withColumn("slice", F.pmod(F.xxhash64("v_uids"), F.lit(slices)))
     asked = _packed(vectors.filter(is_query), width or 0, QUERIES, (count or 0) // 50, "q")
     asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
 
@@ -130,8 +139,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                     part = slice(at, at + STEP)
                     best.add(vectors[part], uids[part], ids[part], named[part], turn)
                 q, score, known, vec_id = best.found
-                yield pd.DataFrame({"query_uid": best.uids[q], "query_id": query_ids[q], "vec_id": pd.Series(vec_id, dtype="Int64").where(known == 1), "score": score})
+                found_ids = pd.Series(vec_id, dtype="Int64").where(known == 1)
+                found = {"query_uid": best.uids[q], "query_id": query_ids[q], "vec_id": found_ids, "score": score}
+                yield pd.DataFrame(found)
 
-    found = stored.join(asked, "slice").drop("slice").mapInPandas(search, "query_uid long, query_id long, vec_id long, score long")
+    pairs = stored.join(asked, "slice").drop("slice")
+    found = pairs.mapInPandas(search, "query_uid long, query_id long, vec_id long, score long")
     by_query = Window.partitionBy("query_uid").orderBy(F.desc("score"), F.col("vec_id").asc_nulls_last())
-    return found.withColumn("rank", F.row_number().over(by_query)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    ranked = found.withColumn("rank", F.row_number().over(by_query)).filter(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")

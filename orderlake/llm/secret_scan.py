@@ -47,17 +47,24 @@ def running_sums(values: Column) -> Column:
     def by_blocks(v: Column) -> Column:
         n = F.size(v)
         width = F.greatest(F.lit(1), F.ceil(F.sqrt(n)).cast("int"))
-        blocks = F.transform(F.sequence(F.lit(0), F.floor((n - 1) / width).cast("int")), lambda b: F.slice(v, b * width + 1, width))
+        numbers = F.sequence(F.lit(0), F.floor((n - 1) / width).cast("int"))
+        blocks = F.transform(numbers, lambda b: F.slice(v, b * width + 1, width))
+        return _let(blocks, lambda parts: _let(F.transform(parts, _total), lambda totals: joined(parts, totals)))
 
-        def joined(parts: Column) -> Column:
-            totals = F.transform(parts, _total)
-            return _let(totals, lambda t: F.flatten(F.transform(parts, lambda part, b: _let(_total(F.slice(t, 1, b)), lambda before: F.transform(part, lambda _, i: before + _total(F.slice(part, 1, i + 1)))))))
-
-        return _let(blocks, joined)
+    def joined(parts: Column, totals: Column) -> Column:
+        within = lambda part, before: F.transform(part, lambda _, i: before + _total(F.slice(part, 1, i + 1)))
+        blocks = F.transform(parts, lambda part, b: _let(_total(F.slice(totals, 1, b)), lambda before: within(part, before)))
+        return F.flatten(blocks)
 
     return F.when(F.size(values) == 0, values).otherwise(_let(values, by_blocks))
 
 
+def _where(values: Column, kept: Column) -> Column:
+    """The elements of an array whose counterpart in ``kept`` is true."""
+    pairs = F.zip_with(values, kept, lambda v, k: F.struct(v.alias("v"), k.alias("k")))
+    return F.transform(F.filter(pairs, lambda p: p["k"]), lambda p: p["v"])
+
+
 def matches(text: Column, pattern: str, kind: str, least: int = 0, group: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` as spans.
 
@@ -69,30 +76,36 @@ def matches(text: Column, pattern: str, kind: str, least: int = 0, group: int =
     judged = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g).cast("long"))
 
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.lit(kind).alias("name"))
+
     def spans(m: Column) -> Column:
         steps = F.zip_with(F.slice(gaps, 1, F.size(m)), m, lambda g, x: g + F.length(x))
         ends = running_sums(steps)
-        return F.zip_with(ends, m, lambda e, x: F.struct((e - F.length(x)).alias("start"), F.lit(number).alias("kind"), e.alias("end"), F.lit(kind).alias("name")))
+        return F.zip_with(ends, m, lambda end, match: span(end - F.length(match), end))
 
     kept = _let(found, spans)
     if least:
-        kept = F.transform(
-            F.filter(F.zip_with(kept, judged, lambda s, j: F.struct(s.alias("s"), j.alias("j"))), lambda p: F.length(p["j"]) >= least),
-            lambda p: p["s"],
-        )
+        kept = _where(kept, F.transform(judged, lambda j: F.length(j) >= least))
     return F.when(text.rlike(pattern), kept).otherwise(empty)
 
 
 def pattern_spans(text: Column) -> Column:
     """Spans of the fixed patterns, ordered by start and then by kind."""
-    return F.array_sort(F.concat(matches(text, ASSIGN, "assign", least=6, group=2), matches(text, ACCESS, "access"), matches(text, HEX, "hex")))
+    assigned = matches(text, ASSIGN, "assign", least=6, group=2)
+    return F.array_sort(F.concat(assigned, matches(text, ACCESS, "access"), matches(text, HEX, "hex")))
 
 
 def _pairs(string: Column) -> Column:
     """Numbers of the neighbouring character pairs; characters outside the alphabet share one place."""
     width = len(ALPHABET) + 1
     codes = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(ALPHABET), c))
-    return _let(F.filter(codes, lambda c: c.isNotNull()), lambda k: F.zip_with(F.slice(k, 1, F.greatest(F.size(k) - 1, F.lit(0))), F.slice(k, 2, F.greatest(F.size(k) - 1, F.lit(0))), lambda a, b: a * width + b))
+
+    def neighbours(k: Column) -> Column:
+        n = F.greatest(F.size(k) - 1, F.lit(0))
+        return F.zip_with(F.slice(k, 1, n), F.slice(k, 2, n), lambda a, b: a * width + b)
+
+    return _let(codes, neighbours)
 
 
 def labelled_strings(spark: SparkSession, words: DataFrame, n: int = TRAINING_STRINGS) -> DataFrame:
@@ -103,10 +116,12 @@ def labelled_strings(spark: SparkSession, words: DataFrame, n: int = TRAINING_ST
     and addresses in ordinary text do.
     """
     digest = F.sha2(F.concat(F.lit("sample"), F.col("id")), 256)
-    made = spark.range(n).select(F.when(F.col("id") % 4 == 0, F.substring(digest, 1, 40)).otherwise(F.substring(F.base64(F.unhex(digest)), 1, 40)).alias("string"), F.lit(True).alias("random"))
-    joint = F.element_at(F.array(*map(F.lit, ("_", "-", "/", ""))), F.pmod(F.xxhash64("word"), F.lit(4)).cast("int") + 1)
-    names = words.limit(n).select(F.concat(F.regexp_replace("word", " ", joint), joint, F.pmod(F.xxhash64("word"), F.lit(100))).alias("string"), F.lit(False).alias("random"))
-    return made.unionByName(names)
+    written = F.when(F.col("id") % 4 == 0, digest).otherwise(F.base64(F.unhex(digest)))
+    made = spark.range(n).select(F.substring(written, 1, 40).alias("string"), F.lit(True).alias("random"))
+    pick = lambda many: F.pmod(F.xxhash64("word"), F.lit(many)).cast("int")
+    joint = F.element_at(F.array(*map(F.lit, ("_", "-", "/", ""))), pick(4) + 1)
+    name = F.concat(F.regexp_replace("word", " ", joint), joint, pick(100))
+    return made.unionByName(words.limit(n).select(name.alias("string"), F.lit(False).alias("random")))
 
 
 def random_model(labelled: DataFrame) -> list[float]:
@@ -116,7 +131,8 @@ def random_model(labelled: DataFrame) -> list[float]:
     unseen pairs and an empty table are harmless.
     """
     width = len(ALPHABET) + 1
-    counts = labelled.select("random", F.explode(_pairs(F.col("string"))).alias("pair")).groupBy("pair").pivot("random", [True, False]).count().collect()
+    pairs = labelled.select("random", F.explode(_pairs(F.col("string"))).alias("pair"))
+    counts = pairs.groupBy("pair").pivot("random", [True, False]).count().collect()
     seen = {r["pair"]: (r["true"] or 0, r["false"] or 0) for r in counts}
     ratios = []
     for a in range(width):
@@ -131,7 +147,8 @@ def train_random_model(docs: DataFrame, n: int = TRAINING_STRINGS) -> list[float
 
     The documents are those with the smallest hashes, so a rerun learns from the same ones.
     """
-    words = docs.select("doc_id", F.regexp_extract("text", "[A-Za-z]{2,12} [A-Za-z]{2,12} [A-Za-z]{2,12}", 0).alias("word")).filter("word != ''")
+    three = " ".join(["[A-Za-z]{2,12}"] * 3)
+    words = docs.select("doc_id", F.regexp_extract("text", three, 0).alias("word")).filter("word != ''")
     chosen = words.orderBy(F.xxhash64("doc_id", "word"), "doc_id", "word").limit(n)
     return random_model(labelled_strings(docs.sparkSession, chosen, n))
 
@@ -141,11 +158,12 @@ def random_spans(text: Column, model: list[float], min_ratio: float = MIN_RATIO)
     ratios = F.split(F.lit(",".join(f"{r:.5f}" for r in model)), ",").cast("array<double>")
 
     def ratio(string: Column) -> Column:
-        return _let(_pairs(string), lambda p: F.aggregate(p, F.lit(0.0), lambda s, k: s + F.get(ratios, k)) / F.greatest(F.size(p), F.lit(1)))
+        total = lambda pairs: F.aggregate(pairs, F.lit(0.0), lambda s, pair: s + F.get(ratios, pair))
+        return _let(_pairs(string), lambda pairs: total(pairs) / F.greatest(F.size(pairs), F.lit(1)))
 
     strings = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
-    judged = F.zip_with(matches(text, CANDIDATE, "random"), strings, lambda s, x: F.struct(s.alias("s"), ratio(x).alias("r")))
-    return F.when(text.rlike(CANDIDATE), F.transform(F.filter(judged, lambda p: p["r"] >= min_ratio), lambda p: p["s"])).otherwise(matches(F.lit(""), HEX, "random"))
+    spans = matches(text, CANDIDATE, "random")
+    return F.when(text.rlike(CANDIDATE), _where(spans, F.transform(strings, lambda x: ratio(x) >= min_ratio))).otherwise(spans)
 
 
 def written(spans: Column) -> Column:
@@ -159,24 +177,28 @@ def secret_spans(docs: DataFrame, model: list[float]) -> DataFrame:
     One row per input row.  A null text is treated as empty and has no spans.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), pattern_spans(text).alias("base"), random_spans(text, model).alias("added"))
+    added = random_spans(text, model).alias("added")
+    rows = docs.select("doc_id", text.alias("text"), pattern_spans(text).alias("base"), added)
     return rows.select("doc_id", "text", "base", F.array_sort(F.concat("base", "added")).alias("spans"))
 
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with every run of overlapping or touching spans replaced by ``mask``."""
-    start = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))
+    run = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end")))
     empty = F.array().cast("array<struct<start:bigint,end:bigint>>")
 
     def merge(runs: Column, s: Column) -> Column:
-        last = F.element_at(runs, -1)
-        grown = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
-        return F.when((F.size(runs) > 0) & (F.get(runs, F.size(runs) - 1)["end"] >= s["start"]), F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(grown))).otherwise(F.concat(runs, F.array(start(s))))
+        n = F.size(runs)
+        last = F.get(runs, n - 1)
+        grown = run(last["start"], F.greatest(last["end"], s["end"]))
+        touching = (n > 0) & (last["end"] >= s["start"])
+        return F.when(touching, F.concat(F.slice(runs, 1, n - 1), grown)).otherwise(F.concat(runs, run(s["start"], s["end"])))
 
     def cut(runs: Column) -> Column:
         begins = F.concat(F.array(F.lit(0).cast("long")), F.transform(runs, lambda r: r["end"]))
         ends = F.concat(F.transform(runs, lambda r: r["start"]), F.array(F.length(text).cast("long")))
-        return F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(text, a.cast("int") + 1, (b - a).cast("int"))), mask)
+        between = lambda a, b: F.substring(text, a.cast("int") + 1, (b - a).cast("int"))
+        return F.array_join(F.zip_with(begins, ends, between), mask)
 
     return F.when(F.size(spans) > 0, _let(F.aggregate(spans, empty, merge), cut)).otherwise(text)
 
@@ -187,8 +209,10 @@ def mask_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
     Texts without secrets, nulls included, and all other columns stay as they were.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.struct("*").alias("row"), F.array_sort(F.concat(pattern_spans(text), random_spans(text, model))).alias("spans"))
-    clean = F.when(F.size("spans") > 0, masked(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
-    rows = rows.select("row", F.size("spans").alias("n"), clean.alias("clean"))
-    changed = {"text": F.col("clean"), "n_chars": F.when(F.col("n") > 0, F.length("clean")).otherwise(F.col("row.n_chars")).cast("long") if "n_chars" in docs.columns else None}
-    return rows.select(*[changed[c].alias(c) if changed.get(c) is not None else F.col("row")[c].alias(c) for c in docs.columns])
+    spans = F.array_sort(F.concat(pattern_spans(text), random_spans(text, model)))
+    rows = docs.select(F.struct("*").alias("row"), spans.alias("spans"))
+    rows = rows.select("row", F.size("spans").alias("n"), masked(F.col("row.text"), F.col("spans")).alias("clean"))
+    changed = {"text": F.col("clean")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("n") > 0, F.length("clean")).otherwise(F.col("row.n_chars")).cast("long")
+    return rows.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
