@@ -46,7 +46,8 @@ def _bucket_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
     if len(products) < 2:
         return pd.DataFrame(columns=["_scope", "product_a", "product_b", "together"])
     # np.unique sorts by code point, so index order is name order and a < b holds.
-    parts = [_block_pairs(o_idx, p_idx, len(orders), len(products), start) for start in range(0, len(products), _block(len(orders), len(products)))]
+    starts = range(0, len(products), _block(len(orders), len(products)))
+    parts = [_block_pairs(o_idx, p_idx, len(orders), len(products), start) for start in starts]
     a, b, together = (np.concatenate(x) for x in zip(*parts))
     return pd.DataFrame({"_scope": scope, "product_a": products[a], "product_b": products[b], "together": together})
 
@@ -56,7 +57,9 @@ def _block(orders: int, products: int) -> int:
     return max(1, CELLS // max(orders, products))
 
 
-def _block_pairs(order: np.ndarray, product: np.ndarray, orders: int, products: int, start: int) -> tuple[np.ndarray, ...]:
+def _block_pairs(
+    order: np.ndarray, product: np.ndarray, orders: int, products: int, start: int
+) -> tuple[np.ndarray, ...]:
     """Pairs whose first product lies in the block from ``start`` on, and their common orders."""
     width = min(_block(orders, products), products - start)
     first = np.zeros((orders, width), np.float32)

@@ -31,7 +31,8 @@ def rank_all(df: DataFrame, value: str, out: str, tie_breaker: str | None = None
     for s in range(len(cuts) + 2):
         above.append(total)
         total += counts.get(s, 0)
-    within = Window.partitionBy("_slice").orderBy(F.desc_nulls_last(value), *([F.asc(tie_breaker)] if tie_breaker else []))
+    order = [F.desc_nulls_last(value)] + ([F.asc(tie_breaker)] if tie_breaker else [])
+    within = Window.partitionBy("_slice").orderBy(*order)
     rank = (F.row_number() if tie_breaker else F.rank()).over(within)
     ranked = sliced.withColumn(out, (rank + F.element_at(F.lit(above), F.col("_slice") + 1)).cast("int"))
     if ties:
@@ -55,10 +56,15 @@ def group_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
     repeated = df.join(several, same, "left_semi")
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = repeated.repartitionByRange(slices, *[F.col(k) for k in keys], *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    ranged = repeated.repartitionByRange(slices, *[F.col(k) for k in keys], *order)
+    ranged = ranged.withColumn("_slice", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order)))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     sizes = ranged.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(F.col("_slice").alias("_s"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = sizes.select(
+        F.col("_slice").alias("_s"),
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    )
     joined = local.join(offsets, [F.col("_slice") == F.col("_s"), *same])
     return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).select(*df.columns, out)

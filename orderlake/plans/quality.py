@@ -60,7 +60,8 @@ def run_dq_for_load(
     )
     # Only the load's own order ids matter, so history is reduced to them before it is grouped.
     ids = raw.select("order_id").distinct()
-    silver = read_layer(spark, layers, "silver_orders").where(F.col("load_date") != F.lit(load_date)).join(ids, "order_id", "left_semi")
+    elsewhere = read_layer(spark, layers, "silver_orders").where(F.col("load_date") != F.lit(load_date))
+    silver = elsewhere.join(ids, "order_id", "left_semi")
     staged = _checkpointed(spark, stage(raw, silver, as_of, raw_history=False))
     overwrite_partition(
         accepted_rows(staged), layers.path("silver_orders"), {"load_date": load_date}, sort=SILVER_SORT
@@ -134,7 +135,9 @@ def validation_runs(loads: list[dt.date], held: set[dt.date]) -> list[list[dt.da
     return runs
 
 
-def validate_in_order(spark: SparkSession, layers: Layers, loads: list[dt.date], as_of: dt.date, now: dt.datetime) -> None:
+def validate_in_order(
+    spark: SparkSession, layers: Layers, loads: list[dt.date], as_of: dt.date, now: dt.datetime
+) -> None:
     """Validate stored raw loads as if one by one in the given order, in as few passes as that allows."""
     for run in validation_runs(loads, loads_held(spark, layers, "silver_orders")):
         backfill_dq(spark, layers, as_of, now, load_dates=run)
