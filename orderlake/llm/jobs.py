@@ -49,7 +49,8 @@ def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document, and whether it passes the rules of its language."""
     judged = quality.judge(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *measures, "base_failed", "kept")
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +58,8 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     dictionaries = language.train_dictionaries(docs, ~held_out)
-    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language.language(F.col("text"), dictionaries).alias("p"))
+    predicted = language.language(F.col("text"), dictionaries).alias("p")
+    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), predicted)
     return rows.select("doc_id", "held_out", "p.lang_pred", "p.score", "p.accepted")
 
 
@@ -76,5 +78,6 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = toxicity.train(docs, read_table(spark, root, "labels"), ~held_out)
-    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    score = toxicity.toxicity(F.col("text"), model).alias("score")
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -80,7 +80,7 @@ def mix(rows: DataFrame, targets: DataFrame, count: int) -> DataFrame:
     order = [F.col("key"), F.col("seed"), F.col("size")]
     place = F.least(1 - F.exp(-F.col("key")), F.lit(1 - 1e-12))
     summed = totals_before(keyed, "source_key", place, order, "size", count, "before")
-    joined = summed.join(targets.withColumnRenamed("source_key", "_key"), F.col("source_key") == F.col("_key")).drop("_key")
+    joined = summed.join(targets, "source_key")
     epochs = F.coalesce(F.floor(F.try_divide("target", F.col("source_size").cast("double"))), F.lit(0)).cast("long")
     rest = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
     drawn = F.least(F.greatest(rest - F.col("before"), F.lit(0)), F.col("size"))
@@ -115,7 +115,8 @@ def mixed_sizes(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Null and empty texts have size 0 and take nothing.  A document labelled more than once
     has its best label.  An empty table gives an empty result.
     """
-    return mix(_weighted(docs, labels), _targets(docs), docs.count()).select("doc_id", "size", "source_size", "target", "taken")
+    mixed = mix(_weighted(docs, labels), _targets(docs), docs.count())
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

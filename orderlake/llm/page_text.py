@@ -17,13 +17,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Content of these elements is never text of the page.
-UNSEEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "textarea", "button", "math", "canvas"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-CONTAINERS = {"article", "aside", "body", "dialog", "div", "fieldset", "figure", "footer", "form", "header", "main", "menu", "nav", "ol", "section", "table", "ul"}
+UNSEEN = set("button canvas iframe math noscript object script select style svg template textarea title".split())
+#: Elements that do not end a block, and elements that hold blocks.
+INLINE = set(
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
+    "strong sub sup time tt u var wbr".split()
+)
+CONTAINERS = set(
+    "article aside body dialog div fieldset figure footer form header main menu nav ol section table ul".split()
+)
 ARTICLE = {"article", "main"}
 FURNITURE = {"aside", "dialog", "footer", "form", "menu", "nav"}
 FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|nav\w*"
+    r"|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
+    r"(?=$|[\s_-])",
     re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -125,7 +133,9 @@ class _Reader:
             return
         around = self.place()
         names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if "=" in attributes else ""
-        furniture = name in FURNITURE or (name == "header" and around != IN_ARTICLE) or bool(names and name not in ARTICLE | {"body"} and FURNITURE_NAME.search(names))
+        furniture = name in FURNITURE or (name == "header" and around != IN_ARTICLE)
+        if names and name not in ARTICLE | {"body"}:
+            furniture = furniture or bool(FURNITURE_NAME.search(names))
         place = IN_FURNITURE if furniture or around == IN_FURNITURE else IN_ARTICLE if name in ARTICLE else around
         if name in CONTAINERS:
             self.open.append((name, place))
@@ -165,7 +175,9 @@ def features(found: list[Block]) -> np.ndarray:
     own = np.array([(b.words, b.linked / b.words) for b in found], float).reshape(-1, 2)
     none = np.zeros((1, 2))
     places = np.array([[b.place] for b in found], float).reshape(-1, 1)
-    return np.hstack([places, own, np.vstack([none, own[:-1]]), np.vstack([own[1:], none])]) if found else np.zeros((0, 7))
+    if not found:
+        return np.zeros((0, 7))
+    return np.hstack([places, own, np.vstack([none, own[:-1]]), np.vstack([own[1:], none])])
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 6) -> tuple | float:

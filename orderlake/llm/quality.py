@@ -62,7 +62,8 @@ def _measure(text: str) -> tuple[int, ...]:
     words = text.encode("utf-8", "surrogatepass").split()
     lines = [line for line in text.split("\n") if line.strip(" \t\n\r\x0b\x0c")]
     blanks = sum(text.count(c) for c in " \t\n\r\x0b\x0c")
-    return len(words), len(text) - blanks, len(SYMBOLS.findall(text)), len(lines) - len(set(lines)), _repeated_words(words), len(lines)
+    symbols, copies = len(SYMBOLS.findall(text)), len(lines) - len(set(lines))
+    return len(words), len(text) - blanks, symbols, copies, _repeated_words(words), len(lines)
 
 
 def measures(text: Column) -> Column:
@@ -114,21 +115,26 @@ def best_safe(good: list[int], bad: list[int], n: int, share: float, risk: float
     return max(safe, key=lambda i: (gain[i], i), default=None)
 
 
-def choose_cutoffs(measured: DataFrame, labels: DataFrame, share: float = MAX_FALSE_REJECTION, risk: float = RISK) -> dict[tuple[str | None, str], float]:
+def choose_cutoffs(
+    measured: DataFrame, labels: DataFrame, share: float = MAX_FALSE_REJECTION, risk: float = RISK
+) -> dict[tuple[str | None, str], float]:
     """Cutoffs by ``(stratum, rule)``; a rule without a good safe cutoff in a stratum is missing there.
 
     ``measured`` has ``doc_id``, ``stratum`` and the measures.  The allowed share is split over
     the rules, and the risk over all cutoffs, rules and strata that are tried (Bonferroni).
     All labels count; only a table of counts reaches the driver.
     """
-    marks = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality")).filter("quality in (0, 1)")
+    marks = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality"))
+    marks = marks.filter("quality in (0, 1)")
     known = measured.filter(~base_failed()).join(marks, F.col("doc_id") == F.col("labelled"))
     place = {rule: sum(((v >= c).cast("int") for c in CUTOFFS[rule]), F.lit(0)) for rule, v in _rule_values().items()}
-    passed = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), p.alias("passed")) for r, p in place.items()])).alias("at")
-    counts = known.select("stratum", "quality", passed).groupBy("stratum", "quality", "at.rule", "at.passed").count().collect()
+    passed = F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), p.alias("passed")) for r, p in place.items()]))
+    places = known.select("stratum", "quality", passed)
+    counts = places.groupBy("stratum", "quality", "rule", "passed").count().collect()
     table: dict[tuple[str | None, str], np.ndarray] = {}
     for r in counts:
-        table.setdefault((r["stratum"], r["rule"]), np.zeros((2, len(CUTOFFS[r["rule"]]) + 1), np.int64))[r["quality"], r["passed"]] += r["count"]
+        empty = np.zeros((2, len(CUTOFFS[r["rule"]]) + 1), np.int64)
+        table.setdefault((r["stratum"], r["rule"]), empty)[r["quality"], r["passed"]] += r["count"]
     tests = sum(len(CUTOFFS[rule]) for _, rule in table)
     found = {}
     for (stratum, rule), by_passed in table.items():
@@ -153,4 +159,5 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
     rejected = F.lit(False)
     for (name, rule), cutoff in sorted(cutoffs.items(), key=str):
         rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(name)) & (values[rule] >= cutoff))
-    return measured.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~rejected).drop("stratum")
+    judged = measured.withColumn("base_failed", base_failed())
+    return judged.withColumn("kept", ~F.col("base_failed") & ~rejected).drop("stratum")

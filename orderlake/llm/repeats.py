@@ -13,12 +13,11 @@ Equal windows have equal smallest ranks, wherever they are, so no match is lost.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.sources.tables import shared_dir
@@ -174,7 +173,8 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             kept.append(content[at:])
             rest = b"".join(kept)
             rows.append((doc_id, len(content), removed, spans, rest))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
+        columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+        yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -208,7 +208,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     mark = F.col("run").bitwiseAND(F.lit((1 << _TEXT_BITS) - 1)).alias("mark")
     found = ranked.filter("copy or several or loose").select("doc", mark, "run", "gram", "copy").checkpoint()
 
-    copies = found.filter("copy").select("doc", "mark", start.alias("start"), (start + count + WINDOW - 1).alias("stop"))
+    stop = start + count + WINDOW - 1
+    copies = found.filter("copy").select("doc", "mark", start.alias("start"), stop.alias("stop"))
     open_ = found.filter("not copy").groupBy("doc", "mark").agg(F.collect_set(F.struct("run", "gram")).alias("runs"))
     piece = F.substring("content", (start + 1).cast("int"), (count + WINDOW - 1).cast("int"))
     pieces = texts.join(open_, ["doc", "mark"]).select("doc", "mark", "content", F.inline("runs"))
@@ -216,6 +217,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     in_order = pieces.repartition("gram").sortWithinPartitions("gram", "doc", start, "run")
     resolved = in_order.mapInPandas(_first_windows, "doc long, mark long, start long, stop long")
 
-    cuts = copies.unionByName(resolved).groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
+    cuts = copies.unionByName(resolved).groupBy("doc", "mark")
+    cuts = cuts.agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
     rows = texts.join(cuts, ["doc", "mark"], "left").select("doc_id", "content", "cuts")
     return rows.mapInPandas(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

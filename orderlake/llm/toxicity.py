@@ -140,8 +140,10 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, max_docs: int = MAX
         return pd.Series([hashed_terms(t).tobytes() for t in texts])
 
     named = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = named.select("doc_id", "label", terms("text").alias("terms")).dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-    return fit([np.frombuffer(t, np.uint32) for t in rows["terms"].to_pylist()], rows["label"].to_numpy().astype(np.int64))
+    rows = named.select("doc_id", "label", terms("text").alias("terms")).dropDuplicates(["doc_id"]).toArrow()
+    rows = rows.sort_by("doc_id")
+    term_lists = [np.frombuffer(t, np.uint32) for t in rows["terms"].to_pylist()]
+    return fit(term_lists, rows["label"].to_numpy().astype(np.int64))
 
 
 def toxicity(text: Column, model: FactorizationMachine) -> Column:
