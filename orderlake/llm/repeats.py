@@ -28,10 +28,8 @@ _GRAMS = WINDOW - GRAM + 1
 #: Windows ranked together.  Longer texts are cut into overlapping parts.
 _PART_BITS = 17
 _PART = 1 << _PART_BITS
-#: A run in one long: start, number of windows less one, and some bits of the text's hash.
-_TEXT_BITS = 13
+#: A run in one long: start, and number of windows less one.
 _COUNT_BITS = _PART_BITS + 1
-_START_SHIFT = _COUNT_BITS + _TEXT_BITS
 
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -120,7 +118,7 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def window_runs(texts: DataFrame) -> DataFrame:
-    """``doc, run, gram, rank, loose`` for rows of ``(doc, mark, content)``."""
+    """``doc, mark, run, gram, rank, loose`` for rows of ``(doc, mark, content)``."""
 
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -130,11 +128,12 @@ def window_runs(texts: DataFrame) -> DataFrame:
                 places, numbers, offsets = np.array(where, np.int64).T
                 piece = np.searchsorted(places, starts, "right") - 1
                 first = starts - places[piece] + offsets[piece]
-                run = first << _START_SHIFT | (counts - 1) << _TEXT_BITS | marks[numbers[piece]]
-                found = {"doc": docs[numbers[piece]], "run": run, "gram": _signed(gram), "rank": _signed(ranks), "loose": loose}
+                text, run = numbers[piece], first << _COUNT_BITS | (counts - 1)
+                found = {"doc": docs[text], "mark": marks[text], "run": run}
+                found |= {"gram": _signed(gram), "rank": _signed(ranks), "loose": loose}
                 yield pd.DataFrame(found).astype({"loose": bool})
 
-    return texts.mapInPandas(rank, "doc long, run long, gram long, rank long, loose boolean")
+    return texts.mapInPandas(rank, "doc long, mark long, run long, gram long, rank long, loose boolean")
 
 
 def _first_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,7 +146,7 @@ def _first_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row, at in zip(batch.itertuples(index=False), (np.cumsum(lengths) - lengths).tolist()):
             if row.gram != gram:
                 gram, seen = row.gram, {}
-            start, repeated = row.run >> _START_SHIFT, []
+            start, repeated = row.run >> _COUNT_BITS, []
             for place, rank in enumerate(ranks[at : at + len(row.piece) - WINDOW + 1].tolist(), start):
                 if seen.setdefault(rank, (row.doc, place)) < (row.doc, place):
                     if repeated and repeated[-1][1] == place - 1:
@@ -182,31 +181,32 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Matches never cross documents, and strings are judged on the input.  Rows without an id come
     last in the order of documents and count as one document; so do rows that share an id.  A
-    repeated row is therefore no copy of itself.  A null text is empty.
+    repeated row is therefore no copy of itself.  A null text is empty.  Texts that share an id are
+    told apart by a 64-bit hash.
     """
     shared_dir(docs.sparkSession)
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    mark = F.pmod(F.xxhash64(content), F.lit(1 << _TEXT_BITS))
+    mark = F.xxhash64(content)
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, doc.alias("doc"), mark.alias("mark"), content.alias("content"))
 
     by_gram = Window.partitionBy("gram")
-    start = F.shiftright("run", _START_SHIFT)
+    start = F.shiftright("run", _COUNT_BITS)
     place = F.struct(F.col("doc"), start)
     so_far = (Window.unboundedPreceding, Window.currentRow)
     by_rank = Window.partitionBy("gram", "rank").orderBy("doc", start).rowsBetween(*so_far)
     ranked = window_runs(texts.select("doc", "mark", "content")).select(
         "doc",
+        "mark",
         "run",
         "gram",
         "loose",
         (F.first(place).over(by_rank) < place).alias("copy"),
         (F.min("rank").over(by_gram) != F.max("rank").over(by_gram)).alias("several"),
     )
-    count = F.shiftright("run", _TEXT_BITS).bitwiseAND(F.lit((1 << _COUNT_BITS) - 1)) + 1
-    mark = F.col("run").bitwiseAND(F.lit((1 << _TEXT_BITS) - 1)).alias("mark")
-    found = ranked.filter("copy or several or loose").select("doc", mark, "run", "gram", "copy").checkpoint()
+    count = F.col("run").bitwiseAND(F.lit((1 << _COUNT_BITS) - 1)) + 1
+    found = ranked.filter("copy or several or loose").select("doc", "mark", "run", "gram", "copy").checkpoint()
 
     stop = start + count + WINDOW - 1
     copies = found.filter("copy").select("doc", "mark", start.alias("start"), stop.alias("stop"))

@@ -50,5 +50,13 @@ def test_texts_longer_than_one_part(spark):
     check(spark, rows)
 
 
+def test_many_texts_without_id(spark):
+    rng = random.Random(10)
+    passage = sentence(rng, 30)
+    rows = [(1, passage, "en", "a", 1)]
+    rows += [(None, f"{i} {rng.random()} " * 6 + (passage if i % 3 == 0 else ""), "en", "a", 1) for i in range(900)]
+    check(spark, rows)
+
+
 def test_empty_table(spark):
     assert R.remove_repeats(documents(spark, [])).count() == 0
