@@ -9,6 +9,10 @@ Positions whose rank is unique drop out after the first sort, and most do.
 
 To keep the first sort small, windows that share their smallest ``GRAM`` rank travel as one run.
 Equal windows have equal smallest ranks, wherever they are, so no match is lost.
+
+A passage may stand in a large part of all texts.  Runs of the grams that are common in a sample
+are therefore dealt over ``SHARES`` groups.  A window that is new in its group may still occur
+earlier in another one, so the first places of such windows are compared once more, by rank.
 """
 
 from __future__ import annotations
@@ -28,6 +32,13 @@ _GRAMS = WINDOW - GRAM + 1
 #: Windows ranked together.  Longer texts are cut into overlapping parts.
 _PART_BITS = 17
 _PART = 1 << _PART_BITS
+#: A gram found so often in a sample of about so many texts is common; its runs are dealt over so many groups.
+SAMPLE_TEXTS = 5_000
+COMMON = 50
+SHARES = 64
+_GRAM_BITS = 63 - _PART_BITS
+#: Windows that a task remembers of one group before it passes them on.
+MAX_WINDOWS = 200_000
 #: A run in one long: start, and number of windows less one.
 _COUNT_BITS = _PART_BITS + 1
 
@@ -117,8 +128,11 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint64).view(np.int64)
 
 
-def window_runs(texts: DataFrame) -> DataFrame:
-    """``doc, mark, run, gram, rank, loose`` for rows of ``(doc, mark, content)``."""
+def window_runs(texts: DataFrame, common: np.ndarray) -> DataFrame:
+    """``doc, mark, run, gram, rank, loose`` for rows of ``(doc, mark, content)``.
+
+    Above its own bits, a gram in the sorted array ``common`` has the number of its group, from 1.
+    """
 
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -129,6 +143,8 @@ def window_runs(texts: DataFrame) -> DataFrame:
                 piece = np.searchsorted(places, starts, "right") - 1
                 first = starts - places[piece] + offsets[piece]
                 text, run = numbers[piece], first << _COUNT_BITS | (counts - 1)
+                share = _scrambled((docs[text] ^ marks[text]).view(np.uint64)) % np.uint64(SHARES) + np.uint64(1)
+                gram = np.where(np.isin(gram, common), share << np.uint64(_GRAM_BITS) | gram, gram)
                 found = {"doc": docs[text], "mark": marks[text], "run": run}
                 found |= {"gram": _signed(gram), "rank": _signed(ranks), "loose": loose}
                 yield pd.DataFrame(found).astype({"loose": bool})
@@ -136,25 +152,59 @@ def window_runs(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(rank, "doc long, mark long, run long, gram long, rank long, loose boolean")
 
 
+def common_grams(texts: DataFrame) -> np.ndarray:
+    """Grams that start many runs in a sample of ``texts``, sorted.  They only decide how work is dealt."""
+    sample = texts.sample(min(1.0, SAMPLE_TEXTS / max(1, texts.count())), seed=1)
+    counts = window_runs(sample, np.zeros(0, np.uint64)).groupBy("gram").count()
+    found = [r["gram"] for r in counts.filter(F.col("count") >= COMMON).select("gram").collect()]
+    return np.array(sorted(found), np.uint64)
+
+
 def _first_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cuts within runs that share a gram with others; rows come by gram and then by position."""
-    gram, seen = None, {}
+    """Cuts within runs that share a gram with others, and windows still to be compared by rank.
+
+    Rows come by gram and then by position.  The windows that are new in a group are complete
+    if the group holds all runs of its gram, is small, and never goes back in a document, as it
+    may where texts share an id.  Otherwise they are passed on, with ``undecided`` set.
+    """
+    gram, seen, new, partial, before = None, {}, [], False, None
     for batch in batches:
         out = []
         lengths = batch["piece"].map(len).to_numpy(np.int64)
         ranks = _doubled(np.frombuffer(b"".join(batch["piece"]), np.uint8))[1] if len(batch) else None
         for row, at in zip(batch.itertuples(index=False), (np.cumsum(lengths) - lengths).tolist()):
             if row.gram != gram:
-                gram, seen = row.gram, {}
+                out += new if partial else []
+                gram, seen, new, partial = row.gram, {}, [], row.gram >> _GRAM_BITS > 0
+            if (row.gram, row.doc, row.mark, row.run) == before:
+                continue
+            before = row.gram, row.doc, row.mark, row.run
             start, repeated = row.run >> _COUNT_BITS, []
             for place, rank in enumerate(ranks[at : at + len(row.piece) - WINDOW + 1].tolist(), start):
-                if seen.setdefault(rank, (row.doc, place)) < (row.doc, place):
-                    if repeated and repeated[-1][1] == place - 1:
-                        repeated[-1][1] = place
-                    else:
-                        repeated.append([place, place])
-            out += [(row.doc, row.mark, a, b + WINDOW) for a, b in repeated]
-        yield pd.DataFrame(out, columns=["doc", "mark", "start", "stop"], dtype="int64")
+                here = row.doc, place
+                first = seen.setdefault(rank, here)
+                if first >= here:
+                    partial = partial or first > here
+                    new.append((row.doc, row.mark, place, place + WINDOW, _as_long(rank), True))
+                elif repeated and repeated[-1][1] == place - 1:
+                    repeated[-1][1] = place
+                else:
+                    repeated.append([place, place])
+            out += [(row.doc, row.mark, a, b + WINDOW, 0, False) for a, b in repeated]
+            if len(new) >= MAX_WINDOWS:
+                out += new
+                seen, new, partial = {}, [], True
+        yield _windows(out)
+    yield _windows(new if partial else [])
+
+
+def _as_long(rank: int) -> int:
+    return rank - (1 << 64) if rank >> 63 else rank
+
+
+def _windows(rows: list[tuple]) -> pd.DataFrame:
+    columns = ["doc", "mark", "start", "stop", "rank", "undecided"]
+    return pd.DataFrame(rows, columns=columns).astype(dict.fromkeys(columns[:-1], "int64") | {"undecided": bool})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,7 +246,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc"), start)
     so_far = (Window.unboundedPreceding, Window.currentRow)
     by_rank = Window.partitionBy("gram", "rank").orderBy("doc", start).rowsBetween(*so_far)
-    ranked = window_runs(texts.select("doc", "mark", "content")).select(
+    known = texts.select("doc", "mark", "content")
+    ranked = window_runs(known, common_grams(known)).select(
         "doc",
         "mark",
         "run",
@@ -206,7 +257,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         (F.min("rank").over(by_gram) != F.max("rank").over(by_gram)).alias("several"),
     )
     count = F.col("run").bitwiseAND(F.lit((1 << _COUNT_BITS) - 1)) + 1
-    found = ranked.filter("copy or several or loose").select("doc", "mark", "run", "gram", "copy").checkpoint()
+    shared = F.col("several") | F.col("loose") | (F.shiftright("gram", _GRAM_BITS) > 0)
+    found = ranked.filter(F.col("copy") | shared).select("doc", "mark", "run", "gram", "copy").checkpoint()
 
     stop = start + count + WINDOW - 1
     copies = found.filter("copy").select("doc", "mark", start.alias("start"), stop.alias("stop"))
@@ -214,10 +266,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     piece = F.substring("content", (start + 1).cast("int"), (count + WINDOW - 1).cast("int"))
     pieces = texts.join(open_, ["doc", "mark"]).select("doc", "mark", "content", F.inline("runs"))
     pieces = pieces.select("doc", "mark", "run", "gram", piece.alias("piece"))
-    in_order = pieces.repartition("gram").sortWithinPartitions("gram", "doc", start, "run")
-    resolved = in_order.mapInPandas(_first_windows, "doc long, mark long, start long, stop long")
-
-    cuts = copies.unionByName(resolved).groupBy("doc", "mark")
+    in_order = pieces.repartition("gram").sortWithinPartitions("gram", "doc", start, "run", "mark")
+    schema = "doc long, mark long, start long, stop long, rank long, undecided boolean"
+    resolved = in_order.mapInPandas(_first_windows, schema).checkpoint()
+    undecided, place = resolved.filter("undecided"), F.struct("doc", "start")
+    first = undecided.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    later = undecided.join(first.filter("first < last").select("rank", "first"), "rank").filter(F.col("first") < place)
+
+    cuts = copies.unionByName(resolved.filter("not undecided").select(copies.columns))
+    cuts = cuts.unionByName(later.select(copies.columns)).groupBy("doc", "mark")
     cuts = cuts.agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
     rows = texts.join(cuts, ["doc", "mark"], "left").select("doc_id", "content", "cuts")
     return rows.mapInPandas(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -1,5 +1,6 @@
 import random
 
+import pandas as pd
 from corpus import documents, odd_documents, sentence
 
 from orderlake.llm import repeats as R
@@ -58,5 +59,24 @@ def test_many_texts_without_id(spark):
     check(spark, rows)
 
 
+def test_common_line_is_dealt_over_groups(spark):
+    rng = random.Random(11)
+    line = "".join(rng.choice("abcdefgh") for _ in range(110))
+    fill = lambda: "".join(rng.choice("qrstuvwx") for _ in range(150))
+    rows = [(i, fill() + (line[i % 2 * 50 :] + fill() if i % 3 == 0 else ""), "en", "a", 1) for i in range(1500)]
+    check(spark, rows)
+    texts = documents(spark, rows).selectExpr("doc_id as doc", "xxhash64(text) as mark", "cast(text as binary) as content")
+    groups = R.window_runs(texts, R.common_grams(texts)).groupBy("gram").count()
+    assert groups.selectExpr("max(count)").first()[0] < 50
+
+
+def test_large_group_passes_windows_on(monkeypatch):
+    monkeypatch.setattr(R, "MAX_WINDOWS", 50)
+    text = sentence(random.Random(12), 60).encode()[:200]
+    rows = pd.DataFrame({"doc": [1, 2], "mark": [5, 5], "run": [100, 100], "gram": [7, 7], "piece": [text, text]})
+    found = pd.concat(R._first_windows(iter([rows])))
+    assert found["undecided"].all() and found.groupby("doc").size().tolist() == [101, 101]
+
+
 def test_empty_table(spark):
     assert R.remove_repeats(documents(spark, [])).count() == 0
