@@ -1,8 +1,10 @@
 """Quality rules whose cutoffs are limited by the harm they may do.
 
-A rule rejects documents whose value of one measure is at or above a cutoff.  A cutoff is safe
-if an exact binomial test on documents labelled good shows that at most a given share of them
-is rejected.  Of the safe ones, the cutoff that does most good on the labels is chosen.
+A rule rejects documents whose value of one measure is at or above a cutoff.  All rules are
+tightened together in fixed steps.  A step is safe if an exact binomial test on documents labelled
+good shows that at most a given share of them is rejected by any rule.  Tests stop at the first step
+that fails, so each may take the whole risk.  Of the cutoffs up to there, each rule takes the one
+that does most good on the labels; rejecting less than a safe step does is safe as well.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ CUTOFFS = {
     "dup_line_share": [round(0.1 + 0.05 * i, 2) for i in range(18)],
     "repeat_word_share": [round(0.02 + 0.02 * i, 2) for i in range(15)],
 }
+#: Position of each rule's cutoff at every common step, from strict to lax.
+STEPS = 60
+STEP_CUTOFFS = {rule: [round(i * (len(c) - 1) / (STEPS - 1)) for i in range(STEPS)] for rule, c in CUTOFFS.items()}
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -115,33 +120,58 @@ def best_safe(good: list[int], bad: list[int], n: int, share: float, risk: float
     return max(safe, key=lambda i: (gain[i], i), default=None)
 
 
+def strictest_safe_step(good: list[int], n: int, share: float, risk: float) -> int | None:
+    """The last step before the first that fails its test, going from lax to strict; None if the first fails.
+
+    ``good`` holds the good documents rejected at each step, strict to lax, of ``n`` in all.
+    """
+    safe = None
+    for step in range(len(good) - 1, -1, -1):
+        if good[step] >= n * share or at_most(good[step], n, share) > risk:
+            break
+        safe = step
+    return safe
+
+
+def _steps_passed(rule: str, passed: Column) -> Column:
+    """Common steps at which a rule rejects a document that reaches ``passed`` of its cutoffs."""
+    steps = [sum(at < n for at in STEP_CUTOFFS[rule]) for n in range(len(CUTOFFS[rule]) + 1)]
+    return F.element_at(F.array(*map(F.lit, steps)), passed + 1)
+
+
 def choose_cutoffs(
     measured: DataFrame, labels: DataFrame, share: float = MAX_FALSE_REJECTION, risk: float = RISK
 ) -> dict[tuple[str | None, str], float]:
     """Cutoffs by ``(stratum, rule)``; a rule without a good safe cutoff in a stratum is missing there.
 
-    ``measured`` has ``doc_id``, ``stratum`` and the measures.  The allowed share is split over
-    the rules, and the risk over all cutoffs, rules and strata that are tried (Bonferroni).
+    ``measured`` has ``doc_id``, ``stratum`` and the measures.  The allowed share holds for
+    all rules together, and the risk is split over the strata (Bonferroni).
     All labels count; only a table of counts reaches the driver.
     """
     marks = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality"))
     marks = marks.filter("quality in (0, 1)")
     known = measured.filter(~base_failed()).join(marks, F.col("doc_id") == F.col("labelled"))
     place = {rule: sum(((v >= c).cast("int") for c in CUTOFFS[rule]), F.lit(0)) for rule, v in _rule_values().items()}
+    place["any"] = F.greatest(*[_steps_passed(rule, p) for rule, p in place.items()])
     passed = F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), p.alias("passed")) for r, p in place.items()]))
     places = known.select("stratum", "quality", passed)
     counts = places.groupBy("stratum", "quality", "rule", "passed").count().collect()
     table: dict[tuple[str | None, str], np.ndarray] = {}
     for r in counts:
-        empty = np.zeros((2, len(CUTOFFS[r["rule"]]) + 1), np.int64)
+        empty = np.zeros((2, len(CUTOFFS.get(r["rule"], range(STEPS))) + 1), np.int64)
         table.setdefault((r["stratum"], r["rule"]), empty)[r["quality"], r["passed"]] += r["count"]
-    tests = sum(len(CUTOFFS[rule]) for _, rule in table)
+    rejected = {key: by_passed[:, ::-1].cumsum(axis=1)[:, ::-1][:, 1:].tolist() for key, by_passed in table.items()}
+    strata = {stratum for stratum, _ in table}
     found = {}
-    for (stratum, rule), by_passed in table.items():
-        bad, good = by_passed[:, ::-1].cumsum(axis=1)[:, ::-1][:, 1:].tolist()
-        at = best_safe(good, bad, int(by_passed[1].sum()), share / len(CUTOFFS), risk / tests)
-        if at is not None:
-            found[stratum, rule] = CUTOFFS[rule][at]
+    for stratum in strata:
+        n = int(table[stratum, "any"][1].sum())
+        step = strictest_safe_step(rejected[stratum, "any"][1], n, share, risk / len(strata))
+        for rule in CUTOFFS if step is not None else ():
+            bad, good = rejected[stratum, rule]
+            first = STEP_CUTOFFS[rule][step]
+            at = best_safe(good[first:], bad[first:], n, share, risk / len(strata))
+            if at is not None:
+                found[stratum, rule] = CUTOFFS[rule][first + at]
     return found
 
 

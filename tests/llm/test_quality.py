@@ -48,6 +48,19 @@ def test_noise_goes_and_good_documents_stay(spark):
     assert all(r.kept != noisy(r.doc_id) for r in judged)
 
 
+def test_few_hundred_labels_in_each_language_suffice(spark):
+    rng = random.Random(8)
+    noisy = lambda i: i % 5 == 0
+    rows = [(i, sentence(rng, 60).replace(" ", " ### " if noisy(i) else " "), "abcd"[i % 4], "a", 1) for i in range(1200)]
+    judged = Q.judge(documents(spark, rows), labels(spark, [(i, int(not noisy(i)), 0) for i in range(1200)])).collect()
+    assert all(r.kept != noisy(r.doc_id) for r in judged)
+
+
+def test_steps_stop_at_the_first_failure():
+    assert Q.strictest_safe_step([9, 0, 0], 220, 0.02, 0.0125) == 1
+    assert Q.strictest_safe_step([0, 0, 0], 210, 0.02, 0.0125) is None
+
+
 def test_without_labels_only_base_rules_reject(spark):
     judged = Q.judge(documents(spark, extra=True), labels(spark)).collect()
     assert len(judged) == len(odd_documents()) and all(r.kept != r.base_failed for r in judged)
