@@ -50,6 +50,10 @@ EXAMPLES = [
     (IN_ARTICLE, 2, 0.0, 1, 0.0, 0, 0.0, 1),
     (IN_ARTICLE, 4, 1.0, 70, 0.0, 50, 0.0, 1),
     (IN_ARTICLE, 30, 0.5, 6, 1.0, 2, 0.0, 1),
+    (IN_ARTICLE, 2, 0.0, 60, 0.0, 1, 1.0, 1),
+    (IN_ARTICLE, 7, 0.0, 40, 0.1, 3, 1.0, 1),
+    (IN_ARTICLE, 3, 0.0, 4, 1.0, 2, 1.0, 1),
+    (IN_ARTICLE, 11, 0.1, 0, 0.0, 2, 1.0, 1),
     (IN_FURNITURE, 1, 1.0, 1, 1.0, 1, 1.0, 0),
     (IN_FURNITURE, 2, 1.0, 1, 1.0, 12, 0.0, 0),
     (IN_FURNITURE, 12, 0.0, 1, 1.0, 9, 0.0, 0),
@@ -68,6 +72,8 @@ EXAMPLES = [
     (UNMARKED, 12, 0.0, 75, 0.0, 50, 0.0, 1),
     (UNMARKED, 8, 0.0, 2, 1.0, 60, 0.0, 1),
     (UNMARKED, 3, 0.0, 40, 0.0, 50, 0.0, 1),
+    (UNMARKED, 3, 0.0, 2, 1.0, 60, 0.0, 1),
+    (UNMARKED, 2, 0.0, 8, 0.0, 30, 0.0, 1),
     (UNMARKED, 20, 0.1, 0, 0.0, 0, 0.0, 1),
     (UNMARKED, 1, 1.0, 0, 0.0, 1, 1.0, 0),
     (UNMARKED, 2, 1.0, 1, 1.0, 2, 1.0, 0),

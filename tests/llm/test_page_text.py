@@ -20,6 +20,12 @@ def test_article_only():
     assert main_text(PAGE, TREE) == "Boats & salt\nThe first part here. Same block.\nShort.\nOne\nTwo ©"
 
 
+def test_short_end_of_an_article_before_links():
+    links = "<nav><a href='/a'>More</a></nav>"
+    page = f"<article><h2>Salt</h2><p>{'plain words ' * 20}</p><p>The end.</p></article>{links}"
+    assert main_text(page, TREE).split("\n")[::2] == ["Salt", "The end."]
+
+
 def test_page_without_article_markup():
     body = "".join(f"<p>{'many plain words stand in this paragraph ' * 4}</p>" for _ in range(3))
     page = f"<div><a href='/'>Home</a></div><div><a href='/x'>News</a></div>{body}<div><a href='/y'>Imprint</a></div>"
