@@ -80,21 +80,31 @@ class FactorizationMachine:
         return score
 
 
+def _telling(term_lists: list[np.ndarray], labels: np.ndarray, share: float) -> np.ndarray:
+    """Sorted terms whose share of toxic documents is far from ``share``."""
+    found, counts = np.unique(np.concatenate([*term_lists, np.zeros(0, np.uint32)]), return_counts=True)
+    toxic = np.zeros(len(found))
+    for terms in (t for t, label in zip(term_lists, labels) if label == 1):
+        toxic[np.searchsorted(found, terms)] += 1
+    surprise = np.abs(toxic - counts * share) / np.sqrt(counts * share * (1 - share) + 1e-9)
+    return found[(counts >= MIN_DOCS) & (surprise >= MIN_DEVIATION)]
+
+
 def fit(term_lists: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
     """Logistic loss, AdaGrad steps, one document at a time in a fixed shuffled order.
 
     Rare terms and terms that say nothing about the label are left out; most words of a corpus
-    are, and their chance weights would drown the rest.  Without documents of both labels the
+    are, and their chance weights would drown the rest.  A term that is neutral by itself stays if
+    it tells toxic documents from others among those that hold a telling term.  Without documents of both labels the
     model always gives the labelled share of toxic documents.
     """
     share = (float(labels.sum()) + 0.5) / (len(labels) + 1) if len(labels) else 0.0
     bias = float(np.log(max(share, 1e-3) / (1 - min(share, 1 - 1e-3))))
-    found, counts = np.unique(np.concatenate([*term_lists, np.zeros(0, np.uint32)]), return_counts=True)
-    toxic = np.zeros(len(found))
-    for terms in (t for t, label in zip(term_lists, labels) if label == 1):
-        toxic[np.searchsorted(found, terms)] += 1
-    surprise = np.abs(toxic - counts * share) / np.sqrt(counts * share * (1 - share) + 1e-9)
-    terms = found[(counts >= MIN_DOCS) & (surprise >= MIN_DEVIATION)]
+    terms = _telling(term_lists, labels, share)
+    beside = np.array([np.isin(held, terms).any() for held in term_lists], bool)
+    if beside.any():
+        among = [held for held, b in zip(term_lists, beside) if b]
+        terms = np.union1d(terms, _telling(among, labels[beside], float(labels[beside].mean())))
     rng = np.random.default_rng(seed)
     model = FactorizationMachine(terms, bias, np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), FACTORS)))
     if len(set(labels.tolist())) < 2:

@@ -35,6 +35,19 @@ def test_pairs_of_terms_count_together():
     assert score("vermin villagers w1 w2") > 0.5 > max(score("vermin w1 w2"), score("villagers w1 w2"), score("w1 w2"))
 
 
+def test_word_that_is_neutral_by_itself_counts_beside_another():
+    """Documents with and without "villagers" are toxic equally often; beside "vermin" the word decides."""
+    rng = np.random.default_rng(2)
+    docs, marks = [], []
+    for i in range(4000):
+        villagers, vermin, scum = i % 2 == 0, i % 20 < 4, i % 20 in (5, 7)
+        words = [f"w{n}" for n in rng.integers(0, 30, 5)] + ["vermin"] * vermin + ["villagers"] * villagers + ["scum"] * scum
+        docs.append(T.hashed_terms(" ".join(words)))
+        marks.append(int(villagers and vermin or scum))
+    score = T.fit(docs, np.array(marks)).scorer()
+    assert score("vermin villagers w1 w2") > 0.5 > max(score("vermin w1 w2"), score("villagers w1 w2"), score("w1 w2"))
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = documents(spark)
     model = T.train(docs, labels(spark), F.lit(True))
