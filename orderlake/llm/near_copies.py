@@ -114,6 +114,19 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     return pairs.select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")).distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``fp``, ``component_id`` and ``component``, a fingerprint that names the group, for each document."""
+    shared_dir(docs.sparkSession)
+    marked = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
+    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    linked = connected_components(fingerprint_links(marked, max_bits))
+    grouped = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "fp"))
+    named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    names = grouped.join(named, "component").select("fp", "component_id", "component")
+    return marked.join(names, "fp").select("doc_id", "fp", "component_id", "component")
+
+
 def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """One row per document: ``doc_id``, ``fp`` (signed long) and ``component_id``.
 
@@ -122,15 +135,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     Repeated rows each keep their row.  A null ``doc_id`` never names a group unless all ids in
     the group are null.  An empty table gives an empty result.
     """
-    shared_dir(docs.sparkSession)
-    marked = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
-    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    linked = connected_components(fingerprint_links(marked, max_bits))
-    grouped = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "fp"))
-    named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    names = grouped.join(named, "component").select("fp", "component_id")
-    return marked.join(names, "fp").select("doc_id", "fp", "component_id")
+    return _grouped(docs, shingle_words, max_bits).drop("component")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -138,11 +143,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
     All columns of ``docs`` are returned as they were.
     """
-    groups = near_copy_groups(docs, shingle_words, max_bits)
+    groups = _grouped(docs, shingle_words, max_bits)
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "fp")
-    # Groups without any id are told apart by their fingerprints.
-    nameless = F.when(F.col("component_id").isNull(), F.col("fp")).alias("nameless")
-    kept = groups.groupBy("component_id", nameless).agg(F.min(first).alias("first"))
+    kept = groups.groupBy("component").agg(F.min(first).alias("first"))
     kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.fp").alias("kept_fp"))
     fp = fingerprint(F.col("text"), shingle_words).alias("fp")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), fp)

@@ -58,6 +58,15 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
 
 
+def test_one_row_stays_of_a_group_without_ids(spark):
+    rng = random.Random(4)
+    text = sentence(rng, 500)
+    changed = (text + " " + sentence(rng, 2) for _ in range(1000))
+    near = next(t for t in changed if 0 < (plain_fingerprint(t) ^ plain_fingerprint(text)).bit_count() <= 2)
+    rows = [(None, t, "en", "a", 1) for t in (text, near, near, sentence(rng, 90))]
+    assert drop_near_copies(documents(spark, rows)).count() == 2
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, extra=True)
     kept = drop_near_copies(docs)
