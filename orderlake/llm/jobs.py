@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import language, mixing, near_copies, packing, page_text
-from orderlake.llm import quality, repeats, search, secret_scan, toxicity
+from orderlake.llm import hard_negatives as negatives
+from orderlake.llm import language, mixing, near_copies, packing, page_text, passages
+from orderlake.llm import quality, repeats, resampling, search, secret_scan, toxicity
 from orderlake.sources.tables import read_table
 
 
@@ -81,3 +82,23 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     score = toxicity.toxicity(F.col("text"), model).alias("score")
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def unrepeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages of 20 words that occur earlier are cut."""
+    cut = passages.remove_repeated_passages(read_table(spark, root, "documents"), window=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh row has a wrong label, as if mislabelled."""
+    wrong = F.col("vec_id") % 7 == 0
+    label = F.when(wrong, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = negatives.labelled_vectors(read_table(spark, root, "embeddings"), label)
+    return negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0, positives=5, negatives=3, low=50, high=95)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble the benchmark's."""
+    drawn = resampling.draw_like(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
