@@ -17,6 +17,7 @@ its windows by grouped minima too, with the same result.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.shipping import ship_by_value
-from orderlake.sources.tables import shared_dir
+from orderlake.sources.tables import fresh_dir
 
 ship_by_value(__name__)
 
@@ -33,6 +34,9 @@ ship_by_value(__name__)
 _PART_BITS = 16
 _PART = 1 << _PART_BITS
 _PLACE = np.uint64(2 * _PART - 1)
+#: A run in one long: start, number of windows less one, and whether it may repeat a window of its own.
+_COUNT_BITS = _PART_BITS + 1
+_START = _COUNT_BITS + 1
 #: A gram in so many texts of a sample of about ``SAMPLE_TEXTS`` is common.
 SAMPLE_TEXTS = 5_000
 COMMON = 25
@@ -77,7 +81,7 @@ def _grams(sequences: Sequences, count: int, gram: int) -> np.ndarray:
 
 
 def _runs(sequences: Sequences, ends: np.ndarray, common: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with the same smallest gram: first window, count, gram, two hashes, and possible repetition.
+    """Runs of windows with the same smallest gram: first window, count, gram, hash, and possible repetition.
 
     ``ends`` gives for each word the end of its text.  A run may repeat a window of its own if
     some window holds its smallest gram twice, or if it is longer than a window's grams.
@@ -94,11 +98,11 @@ def _runs(sequences: Sequences, ends: np.ndarray, common: np.ndarray, window: in
     breaks[1:] = (chosen[1:] != chosen[:-1]) | (ends[1 : len(chosen)] != ends[: len(chosen) - 1])
     starts = np.flatnonzero(breaks & inside)
     if not len(starts):
-        return (starts,) * 6
+        return (starts,) * 5
     counts = np.add.reduceat(inside.astype(np.int64), starts)
-    hashes = [sequences.hashes(starts, starts + counts + window - 1, base).view(np.int64) for base in (0, 1)]
+    hashes = sequences.hashes(starts, starts + counts + window - 1, 1).view(np.int64)
     loose = (np.add.reduceat(twice & inside, starts) > 0) | (counts > width)
-    return starts, counts, chosen[starts].view(np.int64), *hashes, loose
+    return starts, counts, chosen[starts].view(np.int64), hashes, loose
 
 
 def _parts(texts: list[bytes], window: int) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
@@ -119,7 +123,10 @@ def _parts(texts: list[bytes], window: int) -> Iterator[tuple[list[bytes], np.nd
 
 
 def passage_runs(texts: DataFrame, common: np.ndarray, window: int, gram: int) -> DataFrame:
-    """Runs of windows that share their smallest gram, for rows of ``(doc, mark, content)``."""
+    """Runs of windows that share their smallest gram, for rows of ``(doc, mark, content)``.
+
+    ``gram`` and ``hash`` come from different bases, so together they tell runs apart by over 100 bits.
+    """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequences = Sequences()
@@ -127,15 +134,13 @@ def passage_runs(texts: DataFrame, common: np.ndarray, window: int, gram: int) -
             docs, marks = batch["doc"].to_numpy(np.int64), batch["mark"].to_numpy(np.int64)
             for words, ends, (places, numbers, offsets) in _parts([bytes(c) for c in batch["content"]], window):
                 sequences.read(words)
-                starts, counts, grams, h1, h2, loose = _runs(sequences, ends, common, window, gram)
+                starts, counts, grams, hashes, loose = _runs(sequences, ends, common, window, gram)
                 piece = np.searchsorted(places, starts, "right") - 1
-                text = numbers[piece]
-                found = {"doc": docs[text], "mark": marks[text], "start": starts - places[piece] + offsets[piece]}
-                found |= {"count": counts, "gram": grams, "h1": h1, "h2": h2, "loose": loose}
-                yield pd.DataFrame(found).astype({"loose": bool})
+                text, first = numbers[piece], starts - places[piece] + offsets[piece]
+                run = first << _START | (counts - 1) << 1 | loose
+                yield pd.DataFrame({"doc": docs[text], "mark": marks[text], "run": run, "gram": grams, "hash": hashes})
 
-    schema = "doc long, mark long, start long, count long, gram long, h1 long, h2 long, loose boolean"
-    return texts.mapInPandas(find, schema)
+    return texts.mapInPandas(find, "doc long, mark long, run long, gram long, hash long")
 
 
 def common_grams(texts: DataFrame, window: int, gram: int) -> np.ndarray:
@@ -254,8 +259,9 @@ def _pieces(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFra
         for row in batch.itertuples(index=False):
             words = bytes(row.content).split()
             for run in row.runs:
-                piece = b" ".join(words[run["start"] : run["start"] + run["count"] + window - 1])
-                rows.append((run["gram"], run["large"], row.doc, row.mark, run["start"], piece))
+                start, windows = run["run"] >> _START, (run["run"] >> 1 & (1 << _COUNT_BITS) - 1) + 1
+                piece = b" ".join(words[start : start + windows + window - 1])
+                rows.append((run["gram"], run["large"], row.doc, row.mark, start, piece))
         yield pd.DataFrame(rows, columns=["gram", "large", "doc", "mark", "start", "words"])
 
 
@@ -282,7 +288,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     last; different texts with one id count as different documents, ordered by a hash.  A repeated
     row is no copy of itself.  A null text has no words, and other columns are ignored.
     """
-    shared_dir(docs.sparkSession)
+    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "passages")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(os.path.join(folder, name))
+        return spark.read.parquet(os.path.join(folder, name))
+
     gram = max(1, window * 2 // 5)
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     doc_id = F.col("doc_id").cast("long")
@@ -290,26 +301,31 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = docs.select(doc_id.alias("doc_id"), doc, F.xxhash64(content).alias("mark"), content.alias("content"))
     known = texts.select("doc", "mark", "content")
     runs = passage_runs(known, common_grams(known, window, gram), window, gram)
-    place = F.struct("doc", "mark", "start")
-
-    counts = runs.groupBy("gram").agg(F.count("*").alias("n"), F.max("loose").alias("loose"))
-    shared = runs.drop("loose").join(counts.filter("n > 1 or loose").select("gram", "loose"), "gram").checkpoint()
-    first = shared.groupBy("gram", "h1", "h2").agg(F.min(place).alias("first"), F.first("count").alias("words"))
-    placed = shared.join(first.select("gram", "h1", "h2", "first"), ["gram", "h1", "h2"])
-    span = ["doc", "mark", "start", (F.col("start") + F.col("count") + (window - 1)).alias("stop")]
-    copies = placed.filter(place > F.col("first")).select(*span)
-
-    shards = first.groupBy("gram").agg(F.count("*").alias("passages"), F.sum(F.col("words") + window).alias("size"))
+    place, loose = F.struct("doc", "mark", "run"), F.col("run").bitwiseAND(F.lit(1))
+    start = F.shiftright("run", _START)
+    count = F.shiftright("run", 1).bitwiseAND(F.lit((1 << _COUNT_BITS) - 1)) + 1
+
+    counts = runs.groupBy("gram").agg(F.count("*").alias("n"), F.max(loose).alias("loose"))
+    shared = stored(runs.join(counts.filter("n > 1 or loose = 1").select("gram"), "gram"), "runs")
+    first = shared.groupBy("gram", "hash").agg(F.min(place).alias("first"))
+    placed = shared.join(first, ["gram", "hash"])
+    copies = placed.filter(place > F.col("first"))
+    copies = copies.select("doc", "mark", start.alias("start"), (start + count + (window - 1)).alias("stop"))
+
+    words = F.shiftright("first.run", 1).bitwiseAND(F.lit((1 << _COUNT_BITS) - 1)) + window
+    shards = first.groupBy("gram").agg(F.count("*").alias("passages"), F.sum(words).alias("size"))
     shards = shards.select("gram", "passages", (F.col("size") > SHARD_WORDS).alias("large"))
-    open_ = placed.filter(place == F.col("first")).join(shards, "gram").filter("passages > 1 or loose")
-    listed = open_.groupBy("doc", "mark").agg(F.collect_set(F.struct("gram", "large", "start", "count")).alias("runs"))
+    alone = (F.col("passages") == 1) & (loose == 0)
+    open_ = placed.filter(place == F.col("first")).join(shards, "gram").filter(~alone)
+    listed = open_.groupBy("doc", "mark").agg(F.collect_set(F.struct("gram", "large", "run")).alias("runs"))
     schema = "gram long, large boolean, doc long, mark long, start long, words binary"
-    pieces = known.join(listed, ["doc", "mark"]).mapInPandas(lambda rows: _pieces(rows, window), schema).checkpoint()
+    pieces = stored(known.join(listed, ["doc", "mark"]).mapInPandas(lambda rows: _pieces(rows, window), schema), "pieces")
 
     in_order = pieces.filter("not large").drop("large").repartition("gram")
     in_order = in_order.sortWithinPartitions("gram", "doc", "mark", "start")
     matched = in_order.mapInPandas(lambda rows: _match_in_shards(rows, window), "doc long, mark long, start long, stop long")
     windows = pieces.filter("large").mapInPandas(lambda rows: _windows(rows, window), "doc long, mark long, start long, h1 long, h2 long")
+    place = F.struct("doc", "mark", "start")
     earliest = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
     later = windows.join(earliest, ["h1", "h2"]).filter(place > F.col("first"))
     later = later.select("doc", "mark", "start", (F.col("start") + window).alias("stop"))

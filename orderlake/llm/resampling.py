@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -95,9 +96,9 @@ class WordScanner:
             self._build()
         spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
         payload = np.full(max(0, len(spaces) - 1), -1, np.int64)
-        found = list(self.automaton.iter(text.decode("latin-1"))) if self.known else []
-        if found:
-            ends, values = np.array(found, np.int64).T
+        if self.known:
+            found = chain.from_iterable(self.automaton.iter(text.decode("latin-1")))
+            ends, values = np.fromiter(found, np.int64).reshape(-1, 2).T
             payload[np.searchsorted(spaces, ends) - 1] = values
         for i in np.flatnonzero(payload < 0).tolist():
             word = text[spaces[i] + 1 : spaces[i + 1]]
