@@ -19,6 +19,8 @@ Two reasons look beyond the row:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +34,23 @@ from orderlake.sources.tables import ROW_ID, spread
 
 TYPED = "_typed"
 EARLY_REASONS = "_early_reasons"
+OWN_REASONS, OWN_FLAGS = "_own_reasons", "_own_flags"
 # Buckets over which records with a blank order id are spread in the cross-load join.
 BLANK_ID_SALT = 4096
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A rule of the caller's own: ``condition`` is a column or SQL text over the typed fields.
+
+    A blocking rule sends a record to the dead letter; any other adds a warning flag.
+    """
+
+    code: str
+    condition: str | Column
+    blocking: bool = False
+
+
 def typed_values(raw: DataFrame | None = None) -> dict[str, Column]:
     """Cleaned and typed value of each of the 13 export fields, keyed by field name."""
     c = F.col
@@ -72,6 +87,27 @@ def _t(name: str) -> Column:
     return F.col(f"{TYPED}.{name}")
 
 
+def tag_rules(df: DataFrame, rules: Sequence[Rule], out: str) -> DataFrame:
+    """Add ``out``: the codes of all ``rules`` that hold for a row, in list order.
+
+    Conditions see the columns of ``df``.  One that is NULL does not hold.
+    """
+    conditions = [(r.code, F.expr(r.condition) if isinstance(r.condition, str) else r.condition) for r in rules]
+    return df.withColumn(out, _codes(conditions))
+
+
+def with_own_codes(typed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the codes of the caller's rules to records from ``with_typed``, blocking ones and flags apart."""
+    if not rules:
+        none = F.array().cast("array<string>")
+        return typed.withColumns({OWN_REASONS: none, OWN_FLAGS: none})
+    record = F.struct(*[F.col(c) for c in typed.columns]).alias("_record")
+    seen = typed.select(record, f"{TYPED}.*", *S.AUDIT_FIELDS)
+    seen = tag_rules(seen, [r for r in rules if r.blocking], OWN_REASONS)
+    seen = tag_rules(seen, [r for r in rules if not r.blocking], OWN_FLAGS)
+    return seen.select("_record.*", OWN_REASONS, OWN_FLAGS)
+
+
 def _codes(pairs: list[tuple[str, Column]]) -> Column:
     """Codes whose condition holds, in list order; a NULL condition does not fire."""
     return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in pairs])).cast(
@@ -156,16 +192,18 @@ def _valid_id() -> Column:
     return F.col("order_id").isNotNull() & (F.col("order_id") != "")
 
 
-def order_id_history(firsts: DataFrame | None, silver: DataFrame | None) -> DataFrame:
+def order_id_history(firsts: DataFrame | None, silver: DataFrame | None, rules: Sequence[Rule] = ()) -> DataFrame:
     """Per order id: first raw load with a record clean on the first eight rules, and silver's load range.
 
     A record is clean on the first eight rules only if it is first in its group and passes
     the seven row rules, so the group firsts (``first_records``) suffice and the raw rows
     need not be joined first.  One grouped aggregate over the union pre-aggregates both sides.
+    A record that one of the caller's blocking ``rules`` rejects does not claim its id either.
     """
     parts = []
     if firsts is not None:
-        clean = with_typed(firsts).where(_valid_id() & (F.size(_codes(row_rules())) == 0))
+        tagged = with_own_codes(with_typed(firsts), rules)
+        clean = tagged.where(_valid_id() & (F.size(_codes(row_rules())) == 0) & (F.size(OWN_REASONS) == 0))
         parts.append(
             clean.select(
                 "order_id",
@@ -204,24 +242,29 @@ def stage(
     as_of: dt.date | str,
     raw_history: bool = True,
     keep_history: bool = False,
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Tag every raw record with ``failure_reasons`` and ``dq_flags``; keep typed values in ``_typed``.
 
     ``raw_history`` makes an id accepted in an earlier raw load count as seen, which is
     what processing the loads one by one, oldest first, produces.  Without it only silver
     counts, as when a single load is validated on its own.
+
+    ``rules`` are the caller's own.  Their codes follow the built-in ones, in list order.  A record
+    that only they reject still counts as the first of its group within the file.
     """
     raw = spread(ensure_row_id(raw))
     firsts = first_records(raw)
-    base = mark_in_file_duplicates(with_typed(raw), firsts)
+    base = mark_in_file_duplicates(with_own_codes(with_typed(raw), rules), firsts)
     early = _codes(row_rules() + [(S.DUPLICATE_IN_FILE, F.col("_in_file_dup"))])
-    base = base.withColumn(EARLY_REASONS, early).withColumn("dq_flags", _codes(flag_rules(as_of)))
+    flags = F.concat(_codes(flag_rules(as_of)), F.col(OWN_FLAGS))
+    base = base.withColumn(EARLY_REASONS, early).withColumn("dq_flags", flags)
 
     hist_cols = ["_first_clean_load", "_silver_min_load", "_silver_max_load"]
     if not raw_history and silver is None:
         tagged = base.select("*", *[F.lit(None).cast("date").alias(c) for c in hist_cols])
     else:
-        history = order_id_history(firsts if raw_history else None, silver)
+        history = order_id_history(firsts if raw_history else None, silver, rules)
         # Blank ids never qualify; they get a spread-out key that matches nothing, so they
         # neither form a hot join partition nor need a separate branch.
         valid = _valid_id()
@@ -233,7 +276,8 @@ def stage(
     reasons = F.when(repeat, F.array_append(F.col(EARLY_REASONS), F.lit(S.DUPLICATE_SEEN_PREVIOUSLY))).otherwise(
         F.col(EARLY_REASONS)
     )
-    out = tagged.withColumn("failure_reasons", reasons).drop("_in_file_dup")
+    reasons = F.concat(reasons, F.col(OWN_REASONS))
+    out = tagged.withColumn("failure_reasons", reasons).drop("_in_file_dup", OWN_REASONS, OWN_FLAGS)
     return out if keep_history else out.drop(*hist_cols)
 
 

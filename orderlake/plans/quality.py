@@ -8,12 +8,14 @@ replaces the same partitions with the same rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import marts as M
-from orderlake.operators.validation import accepted_rows, rejected_rows, stage
+from orderlake.operators.validation import Rule, accepted_rows, rejected_rows, stage
+from orderlake.plans.order_index import has_index, index_loads, loads_holding
 from orderlake.sources.layers import (
     SILVER_SORT,
     Layers,
@@ -52,21 +54,28 @@ def run_dq_for_load(
 ) -> DataFrame:
     """Validate one raw load into silver and the dead letter; return its counts and reject rate.
 
-    The cross-load reason consults silver under other load dates only.  The silver and
-    dead-letter partitions of ``load_date`` are replaced even when they end empty.
+    The cross-load reason consults silver under other load dates only, through the index of order
+    ids if the layers have one (``order_index``).  The silver and dead-letter partitions of
+    ``load_date`` are replaced even when they end empty.
     """
     raw = _with_row_ids(read_layer_loads(spark, layers, "raw_orders", [load_date])).where(
         F.col("load_date") == F.lit(load_date)
     )
     # Only the load's own order ids matter, so history is reduced to them before it is grouped.
     ids = raw.select("order_id").distinct()
-    elsewhere = read_layer(spark, layers, "silver_orders").where(F.col("load_date") != F.lit(load_date))
-    silver = elsewhere.join(ids, "order_id", "left_semi")
+    indexed = has_index(spark, layers)
+    if indexed:
+        silver = loads_holding(spark, layers, ids)
+    else:
+        silver = read_layer(spark, layers, "silver_orders").join(ids, "order_id", "left_semi")
+    silver = silver.where(F.col("load_date") != F.lit(load_date))
     staged = _checkpointed(spark, stage(raw, silver, as_of, raw_history=False))
     overwrite_partition(
         accepted_rows(staged), layers.path("silver_orders"), {"load_date": load_date}, sort=SILVER_SORT
     )
     overwrite_partition(rejected_rows(staged, now), layers.path("dead_letter"), {"load_date": load_date})
+    if indexed:
+        index_loads(spark, layers, [load_date])
     # The partitions now hold exactly the staged rows, so count those instead of re-listing.
     rejected = F.size("failure_reasons") > 0
     return staged.agg(
@@ -88,11 +97,12 @@ def backfill_dq(
     as_of: dt.date,
     now: dt.datetime,
     load_dates: list[dt.date] | None = None,
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Validate raw loads in one pass, as if loaded one by one oldest first; return accepted rows.
 
     All raw loads by default, or only ``load_dates``.  Silver and dead-letter partitions of
-    those loads are replaced in one write each.
+    those loads are replaced in one write each.  ``rules`` are checked beside the built-in ones.
     """
     if load_dates is not None:
         raw = _with_row_ids(read_layer_loads(spark, layers, "raw_orders", load_dates)).where(
@@ -103,7 +113,7 @@ def backfill_dq(
     silver = read_layer(spark, layers, "silver_orders")
     loads = sorted(load_dates) if load_dates is not None else loads_present(raw.select("load_date"))
     staged = _checkpointed(
-        spark, stage(raw, silver.where(~F.col("load_date").isin(loads)), as_of, raw_history=True)
+        spark, stage(raw, silver.where(~F.col("load_date").isin(loads)), as_of, raw_history=True, rules=rules)
     )
     accepted = accepted_rows(staged)
     # One pass over the materialised rows tells which loads got accepted and rejected rows.
@@ -114,6 +124,8 @@ def backfill_dq(
     with_rejected = {k["load_date"] for k in kinds if k["r"] > 0}
     overwrite_loads(spark, accepted, layers.path("silver_orders"), loads, sort=SILVER_SORT, present=with_accepted)
     overwrite_loads(spark, rejected_rows(staged, now), layers.path("dead_letter"), loads, present=with_rejected)
+    if has_index(spark, layers):
+        index_loads(spark, layers, loads)
     return accepted
 
 
