@@ -94,3 +94,18 @@ SELECT store_name AS value, CAST(sum(revenue) AS DECIMAL(38,9)) AS revenue,
   CAST(row_number() OVER (ORDER BY sum(revenue) DESC, store_name) AS INTEGER) AS rank
 FROM silver_orders WHERE store_name IS NOT NULL GROUP BY store_name ORDER BY rank LIMIT 5
 """
+
+
+def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units, orders and customers by month, store and category, with all subtotals."""
+    return M.revenue_subtotals(table(spark, root, "silver_orders"))
+
+
+REVENUE_SUBTOTALS_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(store_name) = 0 THEN 'store_name' END,
+  CASE WHEN grouping(category) = 0 THEN 'category' END) AS grouped_by,
+  month, store_name, category, CAST(sum(revenue) AS DECIMAL(38,9)) AS revenue, sum(quantity) AS units,
+  count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers
+FROM (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM silver_orders)
+GROUP BY CUBE (month, store_name, category)
+"""

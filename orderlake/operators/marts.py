@@ -95,3 +95,23 @@ def ranked_top(df: DataFrame, order: list, n: int, rank_col: str = "rank") -> Da
     """First ``n`` rows by ``order`` with a 1-based rank; a top-k (``TakeOrderedAndProject``) then a tiny window."""
     top = df.orderBy(*order).limit(n)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def revenue_subtotals(silver: DataFrame) -> DataFrame:
+    """Revenue, units, orders and customers for every subset of month, store and category.
+
+    ``grouped_by`` names the columns of a row's subset; the others are NULL there, while a NULL
+    category inside its subset is a group of its own.  Distinct counts cannot be added up, so each
+    subset counts anew, from rows already reduced to one per order, customer and finest group.
+    """
+    keys = ["month", "store_name", "category"]
+    lines = silver.withColumn("month", F.trunc("order_date", "month")).groupBy(*keys, "order_id", "customer_id")
+    lines = lines.agg(F.sum("revenue").cast(S.MONEY).alias("revenue"), F.sum("quantity").alias("units"))
+    subset = F.concat_ws(",", *[F.when(F.grouping(k) == 0, k) for k in keys])
+    return lines.cube(*keys).agg(
+        subset.alias("grouped_by"),
+        F.sum("revenue").cast(S.MONEY).alias("revenue"),
+        F.sum("units").alias("units"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+    ).select("grouped_by", *keys, "revenue", "units", "orders", "customers")

@@ -151,6 +151,12 @@ def tag_warning_flags(raw: DataFrame, as_of: dt.date | str) -> DataFrame:
     return with_typed(spread(raw)).select(*S.RAW_FIELDS, _codes(flag_rules(as_of)).alias("dq_flags"))
 
 
+def valid_lines(raw: DataFrame, as_of: dt.date | str, keep: Sequence[str] = ()) -> DataFrame:
+    """Silver rows of the records that pass the rules on single rows; duplicates are not looked for."""
+    tagged = with_typed(raw).where(F.size(_codes(row_rules())) == 0).withColumn("dq_flags", _codes(flag_rules(as_of)))
+    return tagged.select(*[_t(f).alias(f) for f in S.CSV_FIELDS], "dq_flags", *S.AUDIT_FIELDS, *keep)
+
+
 def ensure_row_id(raw: DataFrame) -> DataFrame:
     """Give rows a unique id if the source did not supply a stable one."""
     if ROW_ID in raw.columns:
