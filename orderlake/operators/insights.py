@@ -115,48 +115,54 @@ def top_products_by_state(silver: DataFrame, start, end, n: int = 5) -> DataFram
     )
 
 
+def _merged(a: Column, b: Column) -> Column:
+    """Moments of two sets of lines put together; differences of means keep small variances exact."""
+    n, gap = a["n"] + b["n"], b["mean"] - a["mean"]
+    return F.struct(
+        n.alias("n"),
+        (a["mean"] + gap * b["n"] / n).alias("mean"),
+        (a["squares"] + b["squares"] + gap * gap * a["n"] * b["n"] / n).alias("squares"),
+        F.least(a["low"], b["low"]).alias("low"),
+        F.greatest(a["high"], b["high"]).alias("high"),
+    )
+
+
+def _spread(m: Column) -> Column:
+    """Sample variance from moments; equal values have none, whatever rounding leaves."""
+    return F.when(m["low"] == m["high"], 0.0).otherwise(F.try_divide(m["squares"], m["n"] - 1))
+
+
 def state_product_outliers(silver: DataFrame, min_lines: int = 5, z: float = 1.96) -> DataFrame:
     """Welch t statistic of a product's line revenue in one state against all other states.
 
-    Computed from per-(product, state) count, sum and sum of squares, so each line is
-    read once and only those moments are shuffled.
+    Each line is read once.  Count, mean and centred squares per product and state are shuffled; a
+    product's states are then merged without the one in question, so nothing has to be subtracted.
     """
     lines = silver.where(F.col("shipping_state").isNotNull()).select(
         "product_name", "shipping_state", F.col("revenue").cast("double").alias("r")
     )
-    m = lines.groupBy("product_name", "shipping_state").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("r").alias("s1"), F.sum(F.col("r") * F.col("r")).alias("s2"), F.min("r").alias("lo"), F.max("r").alias("hi")
-    )
-    pw = Window.partitionBy("product_name")
-    before, after = (pw.orderBy("shipping_state").rowsBetween(*r) for r in ((Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)))
-    m = m.withColumns(
-        {
-            "other_lines": F.sum("lines").over(pw) - F.col("lines"),
-            "o1": F.sum("s1").over(pw) - F.col("s1"),
-            "o2": F.sum("s2").over(pw) - F.col("s2"),
-            "olo": F.least(F.min("lo").over(before), F.min("lo").over(after)),
-            "ohi": F.greatest(F.max("hi").over(before), F.max("hi").over(after)),
-        }
-    ).where(F.col("lines") >= min_lines)
-    mean = F.try_divide(F.col("s1"), F.col("lines"))
-    other_mean = F.try_divide(F.col("o1"), F.col("other_lines"))
-
-    def var(s1: str, s2: str, k: Column, lo: str, hi: str) -> Column:
-        """Variance from moments; equal values have none, whatever rounding leaves."""
-        spread = F.greatest(F.try_divide(F.col(s2) - F.try_divide(F.col(s1) * F.col(s1), k), k - 1), F.lit(0.0))
-        return F.when(F.col(lo) == F.col(hi), 0.0).otherwise(spread)
-
-    v1 = var("s1", "s2", F.col("lines"), "lo", "hi")
-    v2 = var("o1", "o2", F.col("other_lines"), "olo", "ohi")
-    se = F.sqrt(F.try_divide(v1, F.col("lines")) + F.try_divide(v2, F.col("other_lines")))
-    t = F.when((F.col("lines") >= 2) & (F.col("other_lines") >= 2) & (se > 0), F.try_divide(mean - other_mean, se))
+    count = F.count(F.lit(1))
+    per_state = lines.groupBy("product_name", "shipping_state").agg(
+        count.alias("n"), F.avg("r").alias("mean"), (F.var_pop("r") * count).alias("squares"), F.min("r").alias("low"), F.max("r").alias("high")
+    )
+    state = F.struct("shipping_state", "n", "mean", "squares", "low", "high")
+    products = per_state.groupBy("product_name").agg(F.collect_list(state).alias("states"))
+    m = products.select("product_name", "states", F.explode("states").alias("own")).where(F.col("own.n") >= min_lines)
+    none = F.lit(None).cast("double")
+    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("squares"), none.alias("low"), none.alias("high"))
+    others = F.filter("states", lambda s: s["shipping_state"] != F.col("own.shipping_state"))
+    m = m.select("product_name", "own", F.aggregate(others, nothing, _merged).alias("other"))
+    own, other = F.col("own"), F.col("other")
+    other_mean = F.when(other["n"] > 0, other["mean"])
+    se = F.sqrt(_spread(own) / own["n"] + F.try_divide(_spread(other), other["n"]))
+    t = F.when((own["n"] >= 2) & (other["n"] >= 2) & (se > 0), F.try_divide(own["mean"] - other_mean, se))
     label = F.when(t > z, F.lit("over")).when(t < -z, F.lit("under")).otherwise(F.lit("neutral"))
     return m.select(
         "product_name",
-        "shipping_state",
-        "lines",
-        mean.alias("mean_revenue"),
-        "other_lines",
+        own["shipping_state"].alias("shipping_state"),
+        own["n"].alias("lines"),
+        own["mean"].alias("mean_revenue"),
+        other["n"].alias("other_lines"),
         other_mean.alias("other_mean"),
         t.alias("t_stat"),
         label.alias("label"),

@@ -7,7 +7,8 @@ their mart partitions replaced.  Late rows simply reopen their day; nothing is d
 and no watermark is used.
 
 State and mart are written per batch id and per order date with partition overwrite,
-so replaying a batch after a failure rewrites the same files instead of counting twice.
+so replaying a batch after a failure rewrites the same files instead of counting twice.  A stream
+with a new checkpoint adds its rows to what is there; to read old rows again, start with a new root.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake import schemas as S
 from orderlake.operators import marts as M
 from orderlake.sources.layers import overwrite_partitions
+from orderlake.streaming.common import batch_name
 
 GROUP = ["order_date", "store_name", "category"]
 
@@ -33,12 +35,12 @@ def mart_path(root: str) -> str:
     return os.path.join(root, "fct_daily_revenue")
 
 
-def update_daily_revenue(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+def update_daily_revenue(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> None:
     """Fold one micro-batch of silver rows into the state and refresh the days it touches."""
     partial = (
         batch.groupBy(*GROUP, "order_id", "customer_id")
         .agg(F.sum("quantity").alias("units"), F.sum("revenue").cast(S.MONEY).alias("revenue"))
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .withColumn("batch_id", F.lit(batch_id))
     )
     overwrite_partitions(partial, state_path(root), ["order_date", "batch_id"])
     days = [r[0] for r in batch.select("order_date").distinct().collect()]
@@ -69,7 +71,7 @@ def start_daily_revenue_stream(
         spark.readStream.schema(S.SILVER_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     )
     return (
-        stream.writeStream.foreachBatch(lambda df, batch_id: update_daily_revenue(spark, root, df, batch_id))
+        stream.writeStream.foreachBatch(lambda df, n: update_daily_revenue(spark, root, df, batch_name(spark, checkpoint, n)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -11,7 +11,8 @@ from orderlake import schemas as S
 from orderlake.plans import ingest as I
 from orderlake.plans.query import query_marts
 from orderlake.sources.exports import read_orders_csv
-from orderlake.sources.layers import Layers, create_layer_tables, overwrite_partitions, read_layer
+from orderlake.sources.layers import Layers, append_rows, create_layer_tables, overwrite_partitions, read_layer
+from orderlake.streaming.ingest import start_ingest_stream
 from rows import BASE, raw_row
 
 NOW = dt.datetime(2026, 5, 20, 6, tzinfo=dt.timezone.utc)
@@ -110,3 +111,46 @@ def test_questions_cannot_write(spark):
             query_marts(spark, sql)
     assert os.listdir(target) == []
     assert [r.a for r in query_marts(spark, "WITH q AS (SELECT :n AS a) SELECT a FROM q ORDER BY a;", {"n": 3}).collect()] == [3]
+
+
+def test_a_stream_with_a_new_checkpoint_loads_new_files(spark):
+    root, events = landing(("orders_20260518.csv", [HEADER, RECORD]), ("orders_20260519.csv", [HEADER, RECORD.replace("A1", "A2")]))
+    lay, source = layers(spark), tempfile.mkdtemp(prefix="events-")
+    for n, event in enumerate(events):
+        spark.createDataFrame([event], S.FILE_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        start_ingest_stream(spark, source, lay, root, tempfile.mkdtemp(prefix="checkpoint-"), NOW, 10).awaitTermination()
+        assert len(statuses(spark, lay)) == n + 1
+    assert set(statuses(spark, lay).values()) == {"SUCCESS"}
+
+
+def test_unfinished_runs_are_tried_again_each_by_itself(spark, monkeypatch):
+    names = [f"orders_2026051{n}.csv" for n in range(6)]
+    root, _ = landing(
+        (names[0], [HEADER, RECORD]),
+        (names[1], [HEADER, RECORD.replace("A1", "A2"), RECORD.replace("A1", "A3")]),
+        (names[2], [HEADER, RECORD + ",surplus"]),
+        (names[3], [HEADER, RECORD.replace("A1", "A4")]),
+        (names[5], [HEADER, RECORD.replace("A1", "A5")]),
+    )
+    lay, early = layers(spark), NOW - dt.timedelta(hours=1)
+    run = lambda n, status, at=early: (f"p{n}", f"e{n}", f"k{n}", "shop", f"incoming/{names[n]}", "1", names[n], status, at, None)
+    runs = [run(0, "FAILED"), run(1, "IN_PROGRESS"), run(2, "FAILED"), run(3, "FAILED"), run(4, "FAILED"), run(5, "IN_PROGRESS", NOW)]
+    append_rows(spark.createDataFrame(runs, S.LEDGER_SCHEMA), lay.path("load_ledger"))
+    load = I._load_raw
+
+    def unreadable(spark, layers, files, *rest):
+        if any(f.file_name == names[3] for f in files):
+            raise RuntimeError("a file cannot be read")
+        return load(spark, layers, files, *rest)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(I, "_load_raw", unreadable)
+        first = {tuple(r)[::2] + (r.rows_loaded,) for r in I.retry_unfinished_files(spark, lay, root, NOW).collect()}
+    assert first == {("p0", "SUCCESS", 1), ("p1", "SUCCESS", 2), ("p2", "FAILED", 0), ("p3", "FAILED", 0), ("p4", "FAILED", 0)}
+    assert read_layer(spark, lay, "silver_orders").count() == 3
+    # The next run tries only what failed, and the ledger has no more rows than before.
+    later = NOW + dt.timedelta(seconds=60)
+    second = {(r.pipeline_id, r.pipeline_status) for r in I.retry_unfinished_files(spark, lay, root, later).collect()}
+    assert second == {("p2", "FAILED"), ("p3", "SUCCESS"), ("p4", "FAILED")}
+    ledger = {r.pipeline_id: (r.pipeline_status, r.updated_at is None) for r in I.read_ledger(spark, lay).collect()}
+    assert len(ledger) == 6 and ledger["p5"] == ("IN_PROGRESS", True) and ledger["p0"] == ("SUCCESS", False)

@@ -95,3 +95,13 @@ def test_top_products_by_state(spark):
     lines = silver(spark, dict(product_name="A", revenue="30"), dict(product_name="B", revenue="10"), dict(product_name="A", shipping_state="CA", revenue="60"), dict(shipping_state=None, revenue="900"))
     got = {(r.shipping_state, r["rank"], r.product_name, r.state_share, r.national_share) for r in Q.top_products_by_state(lines, DAY, DAY, 1).collect()}
     assert got == {("TX", 1, "A", 0.75, 0.9), ("CA", 1, "A", 1.0, 0.9)}
+
+
+def test_outliers_with_large_amounts_and_small_differences(spark):
+    amounts = {"TX": ["1000000.01", "1000000.02", "1000000.03", "1000000.04", "1000000.05"], "CA": ["1.01", "1.02", "1.03"], "NY": ["1.04", "1.05"]}
+    rows = [("Lamp", state, D(x)) for state, values in amounts.items() for x in values]
+    lines = spark.createDataFrame(rows, "product_name string, shipping_state string, revenue decimal(38,9)")
+    got = Q.state_product_outliers(lines).collect()
+    assert [(r.shipping_state, r.other_lines, r.label) for r in got] == [("TX", 5, "over")]
+    # Both variances are 0.00025.
+    assert abs(got[0].t_stat / (999999 / 0.0001**0.5) - 1) < 1e-6

@@ -130,3 +130,14 @@ def test_behaviour_segments_cover_every_customer(spark):
     assert all(0 <= r["segment"] < 4 and r["count"] == r["segment_customers"] for r in segs)
     lines = out.agg(F.sum("lines")).first()[0]
     assert lines == silver.where("customer_id IS NOT NULL AND customer_id <> ''").count()
+
+
+def test_a_new_checkpoint_adds_to_what_earlier_streams_left(spark):
+    silver = spark.read.parquet(data_root("sf0.001") + "/silver_orders.parquet").limit(400).cache()
+    work = tempfile.mkdtemp(prefix="two-streams-")
+    half = F.pmod(F.xxhash64(*silver.columns), F.lit(2))
+    for n in (0, 1):
+        source = os.path.join(work, f"in-{n}")
+        silver.where(half == n).coalesce(1).write.parquet(source)
+        R.start_daily_revenue_stream(spark, source, os.path.join(work, "out"), os.path.join(work, f"cp-{n}")).awaitTermination()
+    assert _rows(R.read_daily_revenue(spark, os.path.join(work, "out"))) == _rows(R.full_rebuild(silver))
