@@ -10,9 +10,11 @@ Positions whose rank is unique drop out after the first sort, and most do.
 To keep the first sort small, windows that share their smallest ``GRAM`` rank travel as one run.
 Equal windows have equal smallest ranks, wherever they are, so no match is lost.
 
-A passage may stand in a large part of all texts.  Runs of the grams that are common in a sample
-are therefore dealt over ``SHARES`` groups.  A window that is new in its group may still occur
-earlier in another one, so the first places of such windows are compared once more, by rank.
+A passage may stand in a large part of all texts.  Grams that are common in a sample come last when
+a window chooses its smallest one, so windows around a common line go by the rarer text beside it.
+Only windows wholly inside common text share a common gram.  Their runs are dealt over ``SHARES``
+groups.  A window that is new in its group may still occur earlier in another one, so the first
+places of such windows are compared once more, by rank.
 """
 
 from __future__ import annotations
@@ -32,17 +34,19 @@ _GRAMS = WINDOW - GRAM + 1
 #: Windows ranked together.  Longer texts are cut into overlapping parts.
 _PART_BITS = 17
 _PART = 1 << _PART_BITS
-#: A gram found so often in a sample of about so many texts is common; its runs are dealt over so many groups.
-SAMPLE_TEXTS = 5_000
-COMMON = 50
+#: A gram in so many of a sample of about so many texts is common; its runs are dealt over so many groups.
+SAMPLE_TEXTS = 2_000
+COMMON = 20
 SHARES = 64
 _GRAM_BITS = 63 - _PART_BITS
+_IS_COMMON = np.uint64(1 << (_GRAM_BITS - 1))
 #: Windows that a task remembers of one group before it passes them on.
 MAX_WINDOWS = 200_000
 #: A run in one long: start, and number of windows less one.
 _COUNT_BITS = _PART_BITS + 1
 
 _FACTOR = 0x9E3779B97F4A7C15
+_SECOND_FACTOR = 0xD6E8FEB86659FD93
 
 
 def _scrambled(ranks: np.ndarray) -> np.ndarray:
@@ -51,9 +55,9 @@ def _scrambled(ranks: np.ndarray) -> np.ndarray:
     return ranks ^ (ranks >> np.uint64(32))
 
 
-def _doubled(content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _doubled(content: np.ndarray, base: int = _FACTOR) -> tuple[np.ndarray, np.ndarray]:
     """Ranks of the strings of ``GRAM`` and of ``WINDOW`` bytes at each position."""
-    ranks, factor, length, short = content.astype(np.uint64) + np.uint64(1), _FACTOR, 1, None
+    ranks, factor, length, short = content.astype(np.uint64) + np.uint64(1), base, 1, None
     while length * 2 <= WINDOW:
         ranks = ranks[:-length] * np.uint64(factor) + ranks[length:]
         factor, length = factor * factor % 2**64, length * 2
@@ -61,7 +65,26 @@ def _doubled(content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             short = _scrambled(ranks)
     ranks = _scrambled(ranks)
     rest = WINDOW - length
-    return short, ranks[: len(ranks) - rest] * np.uint64(_FACTOR) + ranks[rest:]
+    return short, ranks[: len(ranks) - rest] * np.uint64(base) + ranks[rest:]
+
+
+def _numbered(grams: np.ndarray) -> np.ndarray:
+    """Ranks of grams cut to ``_GRAM_BITS`` bits, with the highest of them free."""
+    return grams >> np.uint64(64 - _GRAM_BITS + 1)
+
+
+class CommonGrams:
+    """Finds common grams among many; a small table rules out most of them first."""
+
+    def __init__(self, grams: np.ndarray):
+        self.grams, self.table = np.sort(grams), np.zeros(1 << 16, bool)
+        self.table[grams & np.uint64(0xFFFF)] = True
+
+    def mark(self, grams: np.ndarray) -> np.ndarray:
+        """The same grams with ``_IS_COMMON`` set for common ones, which puts them last."""
+        likely = np.flatnonzero(self.table[grams & np.uint64(0xFFFF)])
+        grams[likely[np.isin(grams[likely], self.grams)]] |= _IS_COMMON
+        return grams
 
 
 def _smallest(ranks: np.ndarray) -> np.ndarray:
@@ -74,7 +97,7 @@ def _smallest(ranks: np.ndarray) -> np.ndarray:
     return np.minimum(low[: len(low) - rest], low[rest:])
 
 
-def _runs(content: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def _runs(content: np.ndarray, ends: np.ndarray, common: CommonGrams) -> tuple[np.ndarray, ...]:
     """Runs of windows with the same smallest gram: first window, count, gram, rank of the run, and repetition.
 
     ``ends`` gives for each byte the end of its text.  A run may repeat a window of its own
@@ -82,7 +105,7 @@ def _runs(content: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """
     grams, windows = _doubled(content)
     place = np.arange(len(grams), dtype=np.uint64)
-    high = grams & ~np.uint64(2 * _PART - 1)
+    high = common.mark(_numbered(grams)) << np.uint64(_PART_BITS + 1)
     first = _smallest(high | place)
     last = _smallest(high | (np.uint64(2 * _PART - 1) - place))
     gram = first >> np.uint64(_PART_BITS + 1)
@@ -128,23 +151,23 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint64).view(np.int64)
 
 
-def window_runs(texts: DataFrame, common: np.ndarray) -> DataFrame:
+def window_runs(texts: DataFrame, common: CommonGrams) -> DataFrame:
     """``doc, mark, run, gram, rank, loose`` for rows of ``(doc, mark, content)``.
 
-    Above its own bits, a gram in the sorted array ``common`` has the number of its group, from 1.
+    Above its own bits, a common gram has the number of its group, from 1.
     """
 
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             docs, marks = batch["doc"].to_numpy(np.int64), batch["mark"].to_numpy(np.int64)
             for content, ends, where in _parts([bytes(c) for c in batch["content"]]):
-                starts, counts, gram, ranks, loose = _runs(content, ends)
+                starts, counts, gram, ranks, loose = _runs(content, ends, common)
                 places, numbers, offsets = np.array(where, np.int64).T
                 piece = np.searchsorted(places, starts, "right") - 1
                 first = starts - places[piece] + offsets[piece]
                 text, run = numbers[piece], first << _COUNT_BITS | (counts - 1)
                 share = _scrambled((docs[text] ^ marks[text]).view(np.uint64)) % np.uint64(SHARES) + np.uint64(1)
-                gram = np.where(np.isin(gram, common), share << np.uint64(_GRAM_BITS) | gram, gram)
+                gram = np.where(gram & _IS_COMMON > 0, share << np.uint64(_GRAM_BITS) | gram, gram)
                 found = {"doc": docs[text], "mark": marks[text], "run": run}
                 found |= {"gram": _signed(gram), "rank": _signed(ranks), "loose": loose}
                 yield pd.DataFrame(found).astype({"loose": bool})
@@ -152,12 +175,18 @@ def window_runs(texts: DataFrame, common: np.ndarray) -> DataFrame:
     return texts.mapInPandas(rank, "doc long, mark long, run long, gram long, rank long, loose boolean")
 
 
-def common_grams(texts: DataFrame) -> np.ndarray:
-    """Grams that start many runs in a sample of ``texts``, sorted.  They only decide how work is dealt."""
+def common_grams(texts: DataFrame) -> CommonGrams:
+    """Grams that stand in many texts of a bounded sample.  They only decide how work is dealt."""
     sample = texts.sample(min(1.0, SAMPLE_TEXTS / max(1, texts.count())), seed=1)
-    counts = window_runs(sample, np.zeros(0, np.uint64)).groupBy("gram").count()
-    found = [r["gram"] for r in counts.filter(F.col("count") >= COMMON).select("gram").collect()]
-    return np.array(sorted(found), np.uint64)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text in batch["content"]:
+                for content, _, _ in _parts([bytes(text)]):
+                    yield pd.DataFrame({"gram": np.unique(_numbered(_doubled(content)[0])).view(np.int64)})
+
+    counts = sample.mapInPandas(find, "gram long").groupBy("gram").count().filter(F.col("count") >= COMMON)
+    return CommonGrams(np.array([r["gram"] for r in counts.select("gram").collect()], np.uint64))
 
 
 def _first_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,7 +200,8 @@ def _first_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         lengths = batch["piece"].map(len).to_numpy(np.int64)
-        ranks = _doubled(np.frombuffer(b"".join(batch["piece"]), np.uint8))[1] if len(batch) else None
+        content = np.frombuffer(b"".join(batch["piece"]), np.uint8)
+        ranks, seconds = (_doubled(content, base)[1] if len(batch) else None for base in (_FACTOR, _SECOND_FACTOR))
         for row, at in zip(batch.itertuples(index=False), (np.cumsum(lengths) - lengths).tolist()):
             if row.gram != gram:
                 out += new if partial else []
@@ -185,12 +215,13 @@ def _first_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 first = seen.setdefault(rank, here)
                 if first >= here:
                     partial = partial or first > here
-                    new.append((row.doc, row.mark, place, place + WINDOW, _as_long(rank), True))
+                    second = int(seconds[at + place - start])
+                    new.append((row.doc, row.mark, place, place + WINDOW, _as_long(rank), _as_long(second), True))
                 elif repeated and repeated[-1][1] == place - 1:
                     repeated[-1][1] = place
                 else:
                     repeated.append([place, place])
-            out += [(row.doc, row.mark, a, b + WINDOW, 0, False) for a, b in repeated]
+            out += [(row.doc, row.mark, a, b + WINDOW, 0, 0, False) for a, b in repeated]
             if len(new) >= MAX_WINDOWS:
                 out += new
                 seen, new, partial = {}, [], True
@@ -203,7 +234,7 @@ def _as_long(rank: int) -> int:
 
 
 def _windows(rows: list[tuple]) -> pd.DataFrame:
-    columns = ["doc", "mark", "start", "stop", "rank", "undecided"]
+    columns = ["doc", "mark", "start", "stop", "rank", "second", "undecided"]
     return pd.DataFrame(rows, columns=columns).astype(dict.fromkeys(columns[:-1], "int64") | {"undecided": bool})
 
 
@@ -267,11 +298,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     pieces = texts.join(open_, ["doc", "mark"]).select("doc", "mark", "content", F.inline("runs"))
     pieces = pieces.select("doc", "mark", "run", "gram", piece.alias("piece"))
     in_order = pieces.repartition("gram").sortWithinPartitions("gram", "doc", start, "run", "mark")
-    schema = "doc long, mark long, start long, stop long, rank long, undecided boolean"
+    schema = "doc long, mark long, start long, stop long, rank long, second long, undecided boolean"
     resolved = in_order.mapInPandas(_first_windows, schema).checkpoint()
     undecided, place = resolved.filter("undecided"), F.struct("doc", "start")
-    first = undecided.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    later = undecided.join(first.filter("first < last").select("rank", "first"), "rank").filter(F.col("first") < place)
+    first = undecided.groupBy("rank", "second").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    later = undecided.join(first.filter("first < last").select("rank", "second", "first"), ["rank", "second"]).filter(F.col("first") < place)
 
     cuts = copies.unionByName(resolved.filter("not undecided").select(copies.columns))
     cuts = cuts.unionByName(later.select(copies.columns)).groupBy("doc", "mark")

@@ -80,3 +80,12 @@ def test_large_group_passes_windows_on(monkeypatch):
 
 def test_empty_table(spark):
     assert R.remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_text_around_a_common_line_goes_by_its_rarer_words(spark):
+    rng = random.Random(13)
+    line = "".join(rng.choice("abcdefgh") for _ in range(60))
+    fill = lambda: "".join(rng.choice("qrstuvwx") for _ in range(150))
+    rows = [(i, fill() + line + fill(), "en", "a", 1) for i in range(600)]
+    texts = documents(spark, rows).selectExpr("doc_id as doc", "xxhash64(text) as mark", "cast(text as binary) as content")
+    assert R.window_runs(texts, R.common_grams(texts)).groupBy("gram").count().selectExpr("max(count)").first()[0] == 1
