@@ -19,10 +19,10 @@ def create_layer_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expire_raw_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Apply 90-day retention to a working copy of raw as of the day after its latest load."""
+    """Apply 90-day retention to raw, read in place, as of the day after its latest load."""
     raw = table(spark, root, "raw_orders")
     as_of = run_date_after(raw)
-    layers = layers_from_tables(spark, root, "retention", copy=("raw_orders",), read_in_place=())
+    layers = layers_from_tables(spark, root, "retention", read_in_place=(), history=("raw_orders",))
     return expire_raw(spark, layers, as_of, 90)
 
 
