@@ -1,6 +1,5 @@
 """Repairing dead letters, erasing customers and merging misspelt products, on small made-up rows."""
 
-import datetime as dt
 import glob
 import json
 import random
