@@ -11,6 +11,7 @@ from orderlake.jobs.common import run_date_after, table
 from orderlake.operators import anomalies as A
 from orderlake.operators import approx as X
 from orderlake.operators import bundles as B
+from orderlake.operators import recommend as R
 from orderlake.operators import segments as G
 from orderlake.plans import query as QM
 
@@ -114,6 +115,28 @@ def customer_segments_behavior(spark: SparkSession, root: str) -> DataFrame:
     return G.customer_segments_behavior(table(spark, root, "silver_orders"), k=5, seed=42)
 
 
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Five products for each customer that customers with similar purchases bought and they did not."""
+    return R.recommend_products(table(spark, root, "silver_orders"), n=5, min_customers=5)
+
+
+RECOMMEND_PRODUCTS_SQL = """
+WITH owned AS (SELECT DISTINCT customer_id, product_name FROM silver_orders WHERE customer_id <> ''),
+sold AS (SELECT product_name, count(*) AS n FROM owned GROUP BY product_name HAVING count(*) >= 5),
+has AS (SELECT * FROM owned JOIN sold USING (product_name)),
+alike AS (
+  SELECT a.product_name AS have, b.product_name AS want, count(*) / sqrt(CAST(any_value(a.n) AS DOUBLE) * any_value(b.n)) AS likeness
+  FROM has a JOIN has b ON a.customer_id = b.customer_id AND a.product_name <> b.product_name GROUP BY ALL),
+scores AS (
+  SELECT customer_id, want AS product_name, round(sum(likeness), 9) AS score
+  FROM has JOIN alike ON have = product_name GROUP BY ALL)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_name) AS INTEGER) AS rank,
+  product_name, score
+FROM scores ANTI JOIN has USING (customer_id, product_name) WHERE score > 0
+QUALIFY rank <= 5
+"""
+
+
 STORE_REVENUE_QUESTION = """
 SELECT d.store_name, sum(d.revenue) AS revenue, sum(d.orders) AS orders_by_category, s.total_orders
 FROM fct_daily_revenue d JOIN dim_store s ON s.store_name = d.store_name

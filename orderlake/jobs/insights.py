@@ -448,3 +448,22 @@ SELECT month, count(*) AS customers, count(*) FILTER (WHERE first < month) AS re
   CAST(count(*) FILTER (WHERE first < month) AS DOUBLE) / count(*) AS repeat_rate
 FROM m JOIN f USING (customer_id) GROUP BY month
 """
+
+
+def restated_revenue(
+    spark: SparkSession, root: str, reported_on: dt.date = dt.date(2025, 7, 2), as_of: dt.date = dt.date(2025, 12, 31)
+) -> DataFrame:
+    """Months reported by July 2025 whose revenue late orders changed in the second half of that year."""
+    return I.restated_revenue(table(spark, root, "silver_orders"), reported_on, as_of)
+
+
+RESTATED_REVENUE_SQL = """
+WITH known AS (
+  SELECT date_trunc('month', order_date)::DATE AS month, *, load_date > DATE '2025-07-02' AS late FROM silver_orders
+  WHERE load_date <= DATE '2025-12-31' AND date_trunc('month', order_date) + INTERVAL 1 MONTH <= DATE '2025-07-02')
+SELECT month, store_name, CAST(coalesce(sum(revenue) FILTER (NOT late), 0) AS DECIMAL(38,9)) AS reported_revenue,
+  CAST(sum(revenue) AS DECIMAL(38,9)) AS current_revenue, CAST(sum(revenue) FILTER (late) AS DECIMAL(38,9)) AS change,
+  CAST(sum(revenue) FILTER (late) AS DOUBLE) / nullif(CAST(sum(revenue) FILTER (NOT late) AS DOUBLE), 0) AS change_pct,
+  count(DISTINCT order_id) FILTER (late) AS late_orders, max(load_date) AS last_load_date
+FROM known GROUP BY month, store_name HAVING count(*) FILTER (late) > 0
+"""

@@ -78,13 +78,14 @@ def _block_pairs(
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _pair_counts(baskets: DataFrame, buckets: int) -> DataFrame:
+def pair_counts(baskets: DataFrame, buckets: int) -> DataFrame:
+    """Orders that hold both products, by ``_scope`` and pair; ``baskets`` has each product of an order once."""
     bucketed = baskets.withColumn("_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
     partial = bucketed.groupBy("_scope", "_bucket").applyInPandas(_bucket_pairs, _PAIR_SCHEMA)
     return partial.groupBy("_scope", "product_a", "product_b").agg(F.sum("together").alias("together"))
 
 
-def _bucket_count(baskets: DataFrame) -> int:
+def bucket_count(baskets: DataFrame) -> int:
     """Buckets so that one bucket's orders times products stay near ``CELLS``.
 
     A bucket has no more products than the catalogue, nor than its orders have lines.
@@ -101,8 +102,8 @@ def _bucket_count(baskets: DataFrame) -> int:
 def _bundles(baskets: DataFrame, min_orders: int, buckets: int | None) -> DataFrame:
     """Pairs per ``_scope`` with together >= ``min_orders`` and their ratios."""
     baskets = baskets.distinct()
-    n_buckets = buckets or _bucket_count(baskets)
-    pairs = _pair_counts(baskets, n_buckets).where(F.col("together") >= min_orders)
+    n_buckets = buckets or bucket_count(baskets)
+    pairs = pair_counts(baskets, n_buckets).where(F.col("together") >= min_orders)
     per_product = baskets.groupBy("_scope", "product_name").agg(F.count(F.lit(1)).alias("n"))
     # One row for each scope: the whole shop, or a state.
     totals = baskets.groupBy("_scope").agg(F.count_distinct("order_id").alias("total_orders"))

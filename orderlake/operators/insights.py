@@ -17,6 +17,7 @@ from orderlake import schemas as S
 from orderlake.functions.money import minus, percent_text, times
 from orderlake.operators.marts import ranked_top
 from orderlake.operators.ranking import rank_all
+from orderlake.sources.tables import shared_dir
 
 def not_future() -> Column:
     """Rows without the future-dated flag: order dates past the run date would distort trends."""
@@ -324,11 +325,14 @@ def promotion_priority(silver: DataFrame, level: str, as_of, days: int = 28) ->
         F.sum(F.when(recent, F.col("quantity")).otherwise(0)).alias("_recent_units"),
         F.sum("revenue").alias("_rev"),
     )
-    per = per.withColumn("_all_rev", lines.agg(F.sum("revenue")).scalar()).where(F.col("item").isNotNull())
-    per = per.withColumn("recent_units_per_day", F.col("_recent_units") / F.lit(float(days))).withColumn(
-        "revenue_share", _ratio(F.col("_rev"), F.col("_all_rev"))
+    shared_dir(silver.sparkSession)
+    per = per.checkpoint()
+    items, revenue = per.agg(F.count("item"), F.sum("_rev").cast("double")).first()
+    per = per.where(F.col("item").isNotNull()).select(
+        "item",
+        (F.col("_recent_units") / F.lit(float(days))).alias("recent_units_per_day"),
+        _ratio(F.col("_rev"), F.lit(revenue)).alias("revenue_share"),
     )
-    items = per.count()
 
     def pct(rank: str) -> Column:
         """Share of the other items ranked below; ranks count from the largest value."""
@@ -594,3 +598,24 @@ def repeat_customer_rate(silver: DataFrame) -> DataFrame:
         )
         .withColumn("repeat_rate", _ratio(F.col("returning_customers"), F.col("customers")))
     )
+
+
+def restated_revenue(silver: DataFrame, reported_on: dt.date | str, as_of: dt.date | str) -> DataFrame:
+    """Months that had ended before ``reported_on``, by store, whose revenue late loads changed up to ``as_of``.
+
+    What was known on a day are the rows loaded by then.  Silver is read once; stores without late
+    rows in a month have no row for it.
+    """
+    month, late = F.trunc("order_date", "month"), F.col("load_date") > _d(reported_on)
+    known = silver.where((F.last_day("order_date") < _d(reported_on)) & (F.col("load_date") <= _d(as_of)))
+    per = known.groupBy(month.alias("month"), "store_name").agg(
+        _money(F.coalesce(F.sum(F.when(~late, F.col("revenue"))), F.lit(0))).alias("reported_revenue"),
+        _money(F.sum("revenue")).alias("current_revenue"),
+        _money(F.sum(F.when(late, F.col("revenue")))).alias("change"),
+        F.count_distinct(F.when(late, F.col("order_id"))).alias("late_orders"),
+        F.max(F.when(late, F.col("load_date"))).alias("last_load_date"),
+    )
+    pct = _ratio(F.col("change"), F.col("reported_revenue")).alias("change_pct")
+    return per.where(F.col("last_load_date").isNotNull()).select(
+        "month", "store_name", "reported_revenue", "current_revenue", "change", pct, "late_orders", "last_load_date"
+    )

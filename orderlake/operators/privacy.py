@@ -20,7 +20,7 @@ THEIRS = "_theirs"
 _SALT = 4096
 
 
-def _contact(table: DataFrame) -> tuple[Column, Column]:
+def contact(table: DataFrame) -> tuple[Column, Column]:
     """Customer id and valid e-mail (trimmed, lower case) of a raw, silver or dead-letter row."""
     if "raw_row" in table.columns:
         record = raw_fields(F.col("raw_row"), ["customer_id", "customer_email"])
@@ -35,7 +35,7 @@ def customer_emails(tables: Iterable[DataFrame], customers: Sequence[str]) -> Da
     """Valid e-mails (``email``) on rows with one of the ids, over all tables."""
 
     def found(table: DataFrame) -> DataFrame:
-        customer, email = _contact(table)
+        customer, email = contact(table)
         return table.where(customer.isin(list(customers)) & email.isNotNull()).select(email.alias("email"))
 
     return reduce(DataFrame.unionByName, map(found, tables)).distinct()
@@ -46,7 +46,7 @@ def mark_by_email(table: DataFrame, customers: Sequence[str], emails: DataFrame)
 
     Rows without a valid e-mail get keys that match nothing and spread over the join.
     """
-    customer, email = _contact(table)
+    customer, email = contact(table)
     none = F.concat(F.lit("none-"), F.pmod(F.xxhash64(*table.columns), F.lit(_SALT)).cast("string"))
     other = F.coalesce(~customer.isin(list(customers)), F.lit(True))
     keyed = table.withColumns({"_key": F.coalesce(email, none), "_other": other})
@@ -56,7 +56,7 @@ def mark_by_email(table: DataFrame, customers: Sequence[str], emails: DataFrame)
 
 def mark_by_id(table: DataFrame, customers: Sequence[str]) -> DataFrame:
     """Add ``THEIRS``: whether a row has one of the ids."""
-    return table.withColumn(THEIRS, F.coalesce(_contact(table)[0].isin(list(customers)), F.lit(False)))
+    return table.withColumn(THEIRS, F.coalesce(contact(table)[0].isin(list(customers)), F.lit(False)))
 
 
 def erase_marked(marked: DataFrame) -> DataFrame:

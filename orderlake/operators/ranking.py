@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,17 +21,17 @@ def rank_all(df: DataFrame, value: str, out: str, tie_breaker: str | None = None
     ``ties`` adds ``<out>_ties``, the number of rows with the row's value.
 
     Approximate quantiles cut the values into slices.  A row's rank is its rank within its slice
-    plus the rows of all slices above, so no task sorts the whole table.
+    plus the rows of all slices above, so no task sorts the whole table.  ``df`` is stored in the
+    shared folder first, because it is read three times.
     """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()
     number = F.col(value).cast("double")
     cuts = sorted(set(df.select(number.alias("v")).approxQuantile("v", [i / SLICES for i in range(1, SLICES)], 0.005)))
     place = sum((F.when(number < c, 1).otherwise(0) for c in cuts), F.lit(0))
     sliced = df.withColumn("_slice", F.when(number.isNull(), len(cuts) + 1).otherwise(place))
     counts = {r["_slice"]: r["count"] for r in sliced.groupBy("_slice").count().collect()}
-    above, total = [], 0
-    for s in range(len(cuts) + 2):
-        above.append(total)
-        total += counts.get(s, 0)
+    above = [0, *accumulate(counts.get(s, 0) for s in range(len(cuts) + 1))]
     order = [F.desc_nulls_last(value)] + ([F.asc(tie_breaker)] if tie_breaker else [])
     within = Window.partitionBy("_slice").orderBy(*order)
     rank = (F.row_number() if tie_breaker else F.rank()).over(within)

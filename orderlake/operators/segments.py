@@ -30,7 +30,7 @@ def customer_segments_behavior(silver: DataFrame, k: int = 5, seed: int = 42, ma
         F.sum("u").cast("long").alias("units"),
     )
 
-    @F.udf(VectorUDT())
+    @F.udf(VectorUDT(), useArrow=True)
     def vector(places, values):
         return Vectors.sparse(products, places, values)
 
