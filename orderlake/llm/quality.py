@@ -133,6 +133,11 @@ def strictest_safe_step(good: list[int], n: int, share: float, risk: float) -> i
     return safe
 
 
+def _cutoffs_reached(rule: str, value: Column) -> Column:
+    """Number of the rule's cutoffs that a value reaches."""
+    return F.size(F.filter(F.array(*map(F.lit, CUTOFFS[rule])), lambda cutoff: cutoff <= value))
+
+
 def _steps_passed(rule: str, passed: Column) -> Column:
     """Common steps at which a rule rejects a document that reaches ``passed`` of its cutoffs."""
     steps = [sum(at < n for at in STEP_CUTOFFS[rule]) for n in range(len(CUTOFFS[rule]) + 1)]
@@ -151,7 +156,7 @@ def choose_cutoffs(
     marks = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality"))
     marks = marks.filter("quality in (0, 1)")
     known = measured.filter(~base_failed()).join(marks, F.col("doc_id") == F.col("labelled"))
-    place = {rule: sum(((v >= c).cast("int") for c in CUTOFFS[rule]), F.lit(0)) for rule, v in _rule_values().items()}
+    place = {rule: _cutoffs_reached(rule, value) for rule, value in _rule_values().items()}
     place["any"] = F.greatest(*[_steps_passed(rule, p) for rule, p in place.items()])
     passed = F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), p.alias("passed")) for r, p in place.items()]))
     places = known.select("stratum", "quality", passed)

@@ -19,14 +19,17 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: Strings that the random model judges: long, unbroken, with a digit and a letter.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
+#: Strings that the random model judges: long and unbroken, with a letter.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 #: Labelled strings of each class that the character models are counted on.
 TRAINING_STRINGS = 20_000
-#: Mean log-likelihood ratio per character pair from which a string counts as random.
-MIN_RATIO = 0.25
+#: Documents, on average, whose words the ordinary strings are made from, and groups of words taken from each at most.
+TRAINING_DOCUMENTS = 1000
+GROUPS = 200
+#: Log-likelihood ratio, random over ordinary, from which a string counts as random.
+MIN_RATIO = 6.0
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -108,20 +111,31 @@ def _pairs(string: Column) -> Column:
     return _let(codes, neighbours)
 
 
-def labelled_strings(spark: SparkSession, words: DataFrame, n: int = TRAINING_STRINGS) -> DataFrame:
-    """``(string, random)``: ``n`` made random strings, and ``n`` identifiers joined from ``words(word)`` at most.
+def random_strings(spark: SparkSession, first: int, n: int) -> DataFrame:
+    """``string``: ``n`` digests of a counter from ``first`` on, written in the alphabets that keys and tokens use."""
+    digest = F.sha2(F.concat(F.lit("sample"), F.col("id")), 256)
+    mixed = F.base64(F.unhex(digest))
+    ways = F.array(digest, mixed, mixed, F.upper(mixed), F.lower(mixed), F.regexp_replace(mixed, "[^A-Za-z]", ""))
+    chosen = F.element_at(ways, (F.col("id") % 6 + 1).cast("int"))
+    return spark.range(first, first + n).select(F.substring(chosen, 1, 32).alias("string"))
+
+
+def ordinary_strings(words: DataFrame) -> DataFrame:
+    """``string``: names, paths and addresses made from ``words(word)``, each some words with spaces between.
 
-    Random strings are hexadecimal or base-64 digests of a counter.  Identifiers join three
-    neighbouring words and a small number with ``_``, ``-``, ``/`` or nothing, as names, paths
-    and addresses in ordinary text do.
+    The words' own hash chooses how they are written (small, capital, capitalised or camel case),
+    what joins them, and the number at the end: none, a counter, a year, a date or a long number.
     """
-    digest = F.sha2(F.concat(F.lit("sample"), F.col("id")), 256)
-    written = F.when(F.col("id") % 4 == 0, digest).otherwise(F.base64(F.unhex(digest)))
-    made = spark.range(n).select(F.substring(written, 1, 40).alias("string"), F.lit(True).alias("random"))
-    pick = lambda many: F.pmod(F.xxhash64("word"), F.lit(many)).cast("int")
-    joint = F.element_at(F.array(*map(F.lit, ("_", "-", "/", ""))), pick(4) + 1)
-    name = F.concat(F.regexp_replace("word", " ", joint), joint, pick(100))
-    return made.unionByName(words.limit(n).select(name.alias("string"), F.lit(False).alias("random")))
+    hashed = F.xxhash64("word")
+    pick = lambda shift, options: F.element_at(F.array(*options), F.pmod(F.shiftright(hashed, shift), F.lit(len(options))).cast("int") + 1)
+    titled = F.initcap("word")
+    camel = F.concat(F.lower(F.substring("word", 1, 1)), F.substring(titled, 2, 1 << 30))
+    cased = pick(0, [F.lower("word"), F.upper("word"), titled, camel])
+    joint = pick(8, list(map(F.lit, ("_", "-", "/", "", ""))))
+    digits = F.pmod(F.shiftright(hashed, 16), F.lit(10**8)).cast("string")
+    date = F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.shiftright(hashed, 16), F.lit(12000)).cast("int")), "yyyy-MM-dd")
+    number = pick(24, [F.lit(""), F.right(digits, F.lit(2)), F.left(date, F.lit(4)), date, F.regexp_replace(date, "-", ""), digits])
+    return words.select(F.concat(F.regexp_replace(cased, F.lit(" "), joint), joint, number).alias("string"))
 
 
 def random_model(labelled: DataFrame) -> list[float]:
@@ -142,28 +156,33 @@ def random_model(labelled: DataFrame) -> list[float]:
     return ratios
 
 
-def train_random_model(docs: DataFrame, n: int = TRAINING_STRINGS) -> list[float]:
-    """Character models with identifiers made from the first plain words of up to ``n`` documents.
+def word_groups(docs: DataFrame, n: int) -> DataFrame:
+    """``word``: up to ``n`` groups of three plain words from a sample of documents, the same ones at every run."""
+    total = docs.count()
+    place = F.pmod(F.xxhash64("doc_id", F.left("text", F.lit(64))), F.lit(1 << 30))
+    sample = docs.filter(place * F.lit(max(total, 1)) < float(TRAINING_DOCUMENTS << 30))
+    groups = F.regexp_extract_all(F.left("text", F.lit(100 * GROUPS)), F.lit(" ".join(["[A-Za-z]{2,12}"] * 3)), F.lit(0))
+    words = sample.select(F.explode(F.slice(groups, 1, GROUPS)).alias("word")).distinct()
+    return words.orderBy(F.xxhash64("word"), "word").limit(n)
 
-    The documents are those with the smallest hashes, so a rerun learns from the same ones.
-    """
-    three = " ".join(["[A-Za-z]{2,12}"] * 3)
-    words = docs.select("doc_id", F.regexp_extract("text", three, 0).alias("word")).filter("word != ''")
-    chosen = words.orderBy(F.xxhash64("doc_id", "word"), "doc_id", "word").limit(n)
-    return random_model(labelled_strings(docs.sparkSession, chosen, n))
 
+def train_random_model(docs: DataFrame, n: int = TRAINING_STRINGS) -> list[float]:
+    """Character models of ``n`` random strings, and of at most ``n`` ordinary ones made from words in ``docs``."""
+    random = random_strings(docs.sparkSession, 0, n).withColumn("random", F.lit(True))
+    return random_model(random.unionByName(ordinary_strings(word_groups(docs, n)).withColumn("random", F.lit(False))))
 
-def random_spans(text: Column, model: list[float], min_ratio: float = MIN_RATIO) -> Column:
-    """Candidate strings whose characters follow each other as in random strings."""
+
+def random_ratio(string: Column, model: list[float]) -> Column:
+    """Log-likelihood ratio of a string, random over ordinary."""
     ratios = F.split(F.lit(",".join(f"{r:.5f}" for r in model)), ",").cast("array<double>")
+    return F.aggregate(_pairs(string), F.lit(0.0), lambda total, pair: total + F.get(ratios, pair))
 
-    def ratio(string: Column) -> Column:
-        total = lambda pairs: F.aggregate(pairs, F.lit(0.0), lambda s, pair: s + F.get(ratios, pair))
-        return _let(_pairs(string), lambda pairs: total(pairs) / F.greatest(F.size(pairs), F.lit(1)))
 
+def random_spans(text: Column, model: list[float], min_ratio: float = MIN_RATIO) -> Column:
+    """Candidate strings whose characters follow each other as in random strings."""
     strings = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     spans = matches(text, CANDIDATE, "random")
-    return F.when(text.rlike(CANDIDATE), _where(spans, F.transform(strings, lambda x: ratio(x) >= min_ratio))).otherwise(spans)
+    return F.when(text.rlike(CANDIDATE), _where(spans, F.transform(strings, lambda x: random_ratio(x, model) >= min_ratio))).otherwise(spans)
 
 
 def written(spans: Column) -> Column:
