@@ -17,11 +17,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Content of these elements is never text of the page.
-UNSEEN = set("button canvas iframe math noscript object script select style svg template textarea title".split())
+UNSEEN = set("annotation button canvas iframe noscript object script select style svg template textarea title".split())
 #: Elements that do not end a block, and elements that hold blocks.
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mover mrow msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
 )
 CONTAINERS = set(
     "article aside body dialog div fieldset figure footer form header main menu nav ol section table ul".split()
@@ -35,6 +36,7 @@ FURNITURE_NAME = re.compile(
     re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_TARGET = re.compile(r"\bhref\s*=", re.I)
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>|<[!?/][^>]*>""", re.S)
 
 #: Where a block stands.
@@ -103,6 +105,8 @@ class _Reader:
         self.parts: list[str] = []
         self.linked: list[str] = []
         self.in_link = False
+        #: Blocks opened since the link began.  The end of a block that holds the link's start ends the link too.
+        self.inside_link = 0
         self.own_place: int | None = None
 
     def place(self) -> int:
@@ -126,12 +130,14 @@ class _Reader:
 
     def tag(self, closing: bool, name: str, attributes: str) -> None:
         if name == "a":
-            self.in_link = not closing
+            self.in_link, self.inside_link = not closing and bool(_TARGET.search(attributes)), 0
         if name in INLINE:
             if name == "br":
                 self.parts.append(" ")
             return
         self.end_block()
+        self.inside_link += -1 if closing else 1
+        self.in_link = self.in_link and self.inside_link >= 0
         if closing:
             at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == name), None)
             if at is not None:
@@ -141,7 +147,9 @@ class _Reader:
         names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if "=" in attributes else ""
         furniture = name in FURNITURE or (name == "header" and around != IN_ARTICLE)
         if names and name not in ARTICLE | {"body"}:
-            furniture = furniture or bool(FURNITURE_NAME.search(names))
+            # A container is named for all it holds; a paragraph's name may speak of its content ("share-price").
+            named = FURNITURE_NAME.search(names) if name in CONTAINERS else any(map(FURNITURE_NAME.fullmatch, names.split()))
+            furniture = furniture or bool(named)
         place = IN_FURNITURE if furniture or around == IN_FURNITURE else IN_ARTICLE if name in ARTICLE else around
         if name in CONTAINERS:
             self.open.append((name, place))

@@ -32,6 +32,28 @@ def test_page_without_article_markup():
     assert main_text(page, TREE).count("\n") == 2 and "Home" not in main_text(page, TREE)
 
 
+def test_density_decides_where_markup_says_nothing():
+    """The same words are text or not, by the share of them in links and by what stands around them."""
+    words = "some plain words about salt and boats on the sea " * 2
+    around = f"<div>{'many plain words stand in this paragraph ' * 8}</div>"
+    linked = f"<div><a href='/x'>{words}</a></div>"
+    assert words.strip() in main_text(around + f"<div>{words}</div>" + around, TREE)
+    assert words.strip() not in main_text(around + linked + around, TREE)
+    short = "<div>Read this too</div>"
+    assert "Read this" in main_text(around + short + around, TREE)
+    assert "Read this" not in main_text(linked + short + linked, TREE)
+
+
+def test_article_text_with_telling_names_formulas_and_open_links():
+    page = "<article><p class='share-price'>It fell.<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.<p class='ad'>Buy!</article>"
+    assert main_text(page, TREE) == "It fell.\nLet x=2."
+    body = "".join(f"<p>{'many plain words stand in this paragraph ' * 4}</p>" for _ in range(3))
+    for start in ("<a name='top'>", "<p><a href='/x'>Start</p>"):
+        assert main_text(start + body, TREE).count("many plain words") == 12
+    card = f"<a href='/y'><div>{'teaser words ' * 9}</div><div>{'more of them ' * 9}</div></a>"
+    assert "teaser" not in main_text(body + card, TREE) and "more of" not in main_text(body + card, TREE)
+
+
 def test_broken_and_empty_pages():
     assert main_text(None, TREE) == main_text("", TREE) == main_text("<nav>x</nav>", TREE) == ""
     assert main_text("<article><p>a < b and c<p>open <i>end", TREE) == "a < b and c\nopen end"
