@@ -1,14 +1,14 @@
 """Exact top-k search by inner product.
 
-Vectors are read in order of falling length, so the best scores turn up early.  A vector can
-be left out once the score it could reach at most lies below a query's k-th best so far.  The
-first coordinates of a rotated space, which hold most of the length, give a partial sum; the
-rest adds at most the product of the remaining lengths (Cauchy-Schwarz).
+Vectors are cut into slices of falling length, so the best scores turn up early.  The longest
+slice is searched first, and every query takes its k-th best score on to the next slices.  A
+slice is skipped for a query once that score lies above what its longest vector could reach.
+Inside a slice the first coordinates of a rotated space, which hold most of the length, give a
+partial sum; the rest adds at most the product of the remaining lengths (Cauchy-Schwarz).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -18,13 +18,19 @@ from pyspark.sql import functions as F
 
 from orderlake.sources.tables import shared_dir
 
-#: Vectors packed into one row on average, queries likewise, and vectors scored at a time.
+#: Vectors in a slice on average, queries that meet a slice in one task, and rows scored at a time.
 SLICE = 1 << 14
-QUERIES = 1 << 10
+QUERIES = 1 << 14
 STEP = 1 << 10
+#: Each search covers this many times as many slices as the one before it.
+GROWTH = 8
 #: Vectors, those with the smallest hashes, from which the rotation is found.  Any rotation is exact.
 ROTATION_SAMPLE = 4096
 HEAD_SHARE = 0.25
+#: Share of the greatest possible score by which bounds are raised, so that rounding never hides a vector.
+SLACK = 1e-6
+#: Stands for "no score yet".
+NONE = -(2**63 - 1)
 
 
 def integer_vectors(rows: DataFrame, scale: int = 256) -> DataFrame:
@@ -55,61 +61,90 @@ def rotation(vectors: DataFrame, width: int, sample: int = ROTATION_SAMPLE) -> n
     return np.linalg.eigh(x.T @ x)[1][:, ::-1]
 
 
-def _packed(rows: DataFrame, width: int, size: int, count: int, name: str) -> DataFrame:
-    """Rows dealt by hash into packs of about ``size``, longest vectors first in each."""
-
-    def pack(part: pd.DataFrame) -> pd.DataFrame:
-        matrix = _matrix(part["v"], width)
-        order = np.argsort(-(matrix.astype(float) ** 2).sum(axis=1), kind="stable")
-        vec_id = part["vec_id"].astype("Int64")
-        columns = {
-            "uids": part["uid"].to_numpy(np.int64),
-            "ids": vec_id.fillna(0).to_numpy(np.int64),
-            "named": vec_id.notna().to_numpy(bool),
-            "matrix": matrix,
-        }
-        return pd.DataFrame({f"{name}_{c}": [x[order].tobytes()] for c, x in columns.items()})
-
-    key = F.pmod(F.xxhash64("uid", F.lit(name)), F.lit(max(1, ceil(count / size))))
-    schema = ", ".join(f"{name}_{c} binary" for c in ("uids", "ids", "named", "matrix"))
-    return rows.groupBy(key.alias("pack")).applyInPandas(pack, schema)
-
-
-class _Best:
-    """The k best candidates so far of each query of one block."""
-
-    def __init__(self, queries: np.ndarray, uids: np.ndarray, turn: np.ndarray, k: int):
-        self.queries, self.uids, self.k = queries, uids, k
-        self.turned = queries @ turn
-        self.head = max(1, ceil(queries.shape[1] * HEAD_SHARE)) if queries.shape[1] else 0
-        self.rest = np.sqrt((self.turned[:, self.head :] ** 2).sum(axis=1))
-        self.length = np.sqrt((self.turned**2).sum(axis=1))
-        self.found = [np.zeros(0, np.int64)] * 4  # query, score, named, id
-        self.floor = np.full(len(queries), -np.inf)
-
-    def add(self, vectors: np.ndarray, uids: np.ndarray, ids: np.ndarray, named: np.ndarray, turn: np.ndarray) -> None:
-        lengths = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
-        slack = 1e-6 * (1 + self.length.max(initial=0) * lengths.max(initial=0))
-        live = np.flatnonzero(self.length * lengths.max(initial=0) + slack >= self.floor)
-        if not len(live):
-            return
-        turned = vectors @ turn
-        rest = np.sqrt((turned[:, self.head :] ** 2).sum(axis=1))
-        reach = self.turned[live, : self.head] @ turned[:, : self.head].T + np.outer(self.rest[live], rest) + slack
-        q, v = np.nonzero(reach >= self.floor[live, None])
-        q = live[q]
-        other = self.uids[q] != uids[v]
-        q, v = q[other], v[other]
-        scores = np.zeros(len(q), np.int64)
-        for part in (slice(i, i + 65536) for i in range(0, len(q), 65536)):
-            scores[part] = np.einsum("ij,ij->i", self.queries[q[part]], vectors[v[part]])
-        merged = [np.concatenate(pair) for pair in zip(self.found, (q, scores, named[v].astype(np.int64), ids[v]))]
-        order = np.lexsort((merged[3], -merged[2], -merged[1], merged[0]))
-        merged = [m[order] for m in merged]
-        place = np.arange(len(order)) - np.searchsorted(merged[0], merged[0])
-        self.found = [m[place < self.k] for m in merged]
-        last = merged[0][place == self.k - 1]
-        self.floor[last] = merged[1][place == self.k - 1]
+def sliced_by_length(vectors: DataFrame, slices: int) -> DataFrame:
+    """``vectors`` with their ``length`` and ``slice``; slice 0 holds the longest ones.
+
+    Vectors of one length are spread over as many slices as they fill.
+    """
+    square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    measured = vectors.withColumn("length", F.sqrt(square))
+    dealt = measured.repartitionByRange(slices, F.desc("length"), F.xxhash64("uid"))
+    return dealt.withColumn("slice", F.spark_partition_id()).checkpoint()
+
+
+def slices_in_reach(queries: DataFrame, longest: DataFrame) -> DataFrame:
+    """Each query with those of its slices that may hold a score of at least its ``floor``.
+
+    ``queries`` names slices in ``slice``, ``longest`` the greatest length in each.  A query without
+    ``floor`` has found too few vectors yet and skips none.
+    """
+    most = F.col("length") * F.col("longest")
+    in_reach = F.col("floor").isNull() | (most + SLACK * (1 + most) >= F.col("floor"))
+    return queries.join(longest, "slice").filter(in_reach).drop("longest")
+
+
+class _Side:
+    """Rows as a matrix, with their rotated heads and the lengths of what the heads leave out."""
+
+    def __init__(self, rows: pd.DataFrame, turn: np.ndarray):
+        self.rows = _matrix(rows["v"], len(turn))
+        self.uids = rows["uid"].to_numpy(np.int64)
+        turned = self.rows @ turn
+        head = ceil(len(turn) * HEAD_SHARE)
+        self.head, self.rest = turned[:, :head], np.sqrt((turned[:, head:] ** 2).sum(axis=1))
+        self.length = rows["length"].to_numpy(float)
+        # Products of whole numbers are exact in floating point up to 2^53.
+        self.size = float(np.abs(self.rows.astype(float)).max(initial=0))
+        self.floats = self.rows.astype(float)
+
+
+def _scores(queries: _Side, q: np.ndarray, vectors: _Side, v: np.ndarray) -> np.ndarray:
+    if queries.size * vectors.size * max(1, queries.rows.shape[1]) < 2**53:
+        return (queries.floats[q] @ vectors.floats[v].T).astype(np.int64)
+    return queries.rows[q] @ vectors.rows[v].T
+
+
+def _search(queries: pd.DataFrame, vectors: pd.DataFrame, turn: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` best vectors of one slice for each query, as far as they reach its ``floor``."""
+    vectors = vectors.sort_values("length", ascending=False, kind="stable")
+    asked, held = _Side(queries, turn), _Side(vectors, turn)
+    unnamed, ids = vectors["unnamed"].to_numpy(bool), vectors["vec_id"].to_numpy(np.int64)
+    floor = queries["floor"].astype(float).fillna(-np.inf).to_numpy()
+    score = np.full((len(queries), k), NONE, np.int64)
+    place = np.zeros((len(queries), k), np.int64)
+    for at in range(0, len(vectors), STEP):
+        step = np.arange(at, min(at + STEP, len(vectors)))
+        step = step[np.lexsort((ids[step], unnamed[step]))]  # of equal scores, argmax takes the first
+        for start in range(0, len(queries), STEP):
+            q = np.arange(start, min(start + STEP, len(queries)))
+            most = asked.length[q] * held.length[step].max()
+            q = q[most + SLACK * (1 + most) >= floor[q]]
+            if not len(q):
+                continue
+            slack = SLACK * (1 + asked.length[q].max() * held.length[step].max())
+            reach = asked.head[q] @ held.head[step].T + np.outer(asked.rest[q], held.rest[step]) + slack
+            near = reach >= floor[q, None]
+            q, v = q[near.any(axis=1)], step[near.any(axis=0)]
+            if not len(q):
+                continue
+            scores = _scores(asked, q, held, v)
+            scores[asked.uids[q][:, None] == held.uids[v]] = NONE
+            best = []
+            for _ in range(min(k, len(v))):
+                top = scores.argmax(axis=1)
+                best.append((scores[np.arange(len(q)), top], v[top]))
+                scores[np.arange(len(q)), top] = NONE
+            all_scores = np.column_stack([score[q], *[s for s, _ in best]])
+            all_places = np.column_stack([place[q], *[p for _, p in best]])
+            order = np.lexsort((ids[all_places], unnamed[all_places], -all_scores), axis=1)[:, :k]
+            score[q] = np.take_along_axis(all_scores, order, axis=1)
+            place[q] = np.take_along_axis(all_places, order, axis=1)
+            full = score[q, -1] > NONE
+            floor[q[full]] = np.maximum(floor[q[full]], score[q[full], -1])
+    q, n = np.nonzero(score > NONE)
+    found = place[q, n]
+    vec_id = pd.Series(ids[found], dtype="Int64").mask(unnamed[found])
+    return pd.DataFrame({"uid": asked.uids[q], "vec_id": vec_id, "score": score[q, n]})
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -121,30 +156,40 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """
     count, width = vectors.agg(F.count("*"), F.max(F.size("v"))).first()
     turn = rotation(vectors, width or 0)
-    slices = max(1, ceil((count or 0) / SLICE))
-    stored = _packed(vectors, width or 0, SLICE, count or 0, "v")
-    stored = stored.withColumn("slice", F.pmod(F.xxhash64("v_uids"), F.lit(slices)))
-    asked = _packed(vectors.filter(is_query), width or 0, QUERIES, (count or 0) // 50, "q")
-    asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = lambda content: np.frombuffer(content, np.int64)
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                ids, uids = numbers(row.v_ids), numbers(row.v_uids)
-                named, vectors = np.frombuffer(row.v_named, bool), numbers(row.v_matrix).reshape(len(ids), -1)
-                query_ids = numbers(row.q_ids)
-                best = _Best(numbers(row.q_matrix).reshape(len(query_ids), -1), numbers(row.q_uids), turn, k)
-                for at in range(0, len(ids), STEP):
-                    part = slice(at, at + STEP)
-                    best.add(vectors[part], uids[part], ids[part], named[part], turn)
-                q, score, known, vec_id = best.found
-                found_ids = pd.Series(vec_id, dtype="Int64").where(known == 1)
-                found = {"query_uid": best.uids[q], "query_id": query_ids[q], "vec_id": found_ids, "score": score}
-                yield pd.DataFrame(found)
-
-    pairs = stored.join(asked, "slice").drop("slice")
-    found = pairs.mapInPandas(search, "query_uid long, query_id long, vec_id long, score long")
-    by_query = Window.partitionBy("query_uid").orderBy(F.desc("score"), F.col("vec_id").asc_nulls_last())
-    ranked = found.withColumn("rank", F.row_number().over(by_query)).filter(F.col("rank") <= k)
+    held = sliced_by_length(vectors, ceil((count or 0) / SLICE) or 1)
+    queries = held.filter(is_query).select("uid", F.col("vec_id").alias("query_id"), "v", "length")
+    asked, last = queries.count(), held.agg(F.max("slice")).first()[0]
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    by_query = Window.partitionBy("uid").orderBy(F.desc("score"), F.col("vec_id").asc_nulls_last())
+    best = vectors.sparkSession.createDataFrame([], "uid long, vec_id long, score long")
+    first, size = 0, 1
+    while last is not None and first <= last:
+        # All tasks have work even if a search covers few slices: queries are dealt over several parts.
+        parts = max(ceil(asked / QUERIES), min(asked, ceil(cores / size)), 1)
+        part = held.filter(F.col("slice").between(first, first + size - 1))
+        longest = part.groupBy("slice").agg(F.max("length").alias("longest"))
+        floors = best.groupBy("uid").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+        covered = F.explode(F.sequence(F.lit(first), F.lit(min(first + size - 1, last)))).alias("slice")
+        pairs = slices_in_reach(queries.join(floors, "uid", "left").select("*", covered), longest)
+        pairs = pairs.withColumn("part", F.pmod(F.xxhash64("uid"), F.lit(parts)))
+        wanted = part.join(pairs.select("slice", "part").distinct(), "slice")
+        # New names keep the columns of both sides apart, as both come from the same table.
+        wanted = wanted.select(
+            F.col("slice").alias("held_slice"),
+            F.col("part").alias("held_part"),
+            F.col("uid").alias("uid"),
+            F.col("v").alias("v"),
+            F.col("length").alias("length"),
+            F.coalesce("vec_id", F.lit(0)).alias("vec_id"),
+            F.col("vec_id").isNull().alias("unnamed"),
+        )
+        found = (
+            pairs.groupBy("slice", "part")
+            .cogroup(wanted.groupBy("held_slice", "held_part"))
+            .applyInPandas(lambda q, v: _search(q, v, turn, k), "uid long, vec_id long, score long")
+        )
+        ranked = best.unionByName(found).withColumn("rank", F.row_number().over(by_query))
+        best = ranked.filter(F.col("rank") <= k).drop("rank").checkpoint()
+        first, size = first + size, size * GROWTH
+    ranked = best.withColumn("rank", F.row_number().over(by_query)).join(queries.select("uid", "query_id"), "uid")
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -32,3 +32,22 @@ def test_exact_with_ties_repeats_and_odd_vectors(spark, monkeypatch, pack):
 def test_few_or_no_vectors(spark):
     one = lambda rows: S.top_k(S.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")), F.col("vec_id") % 50 == 0).count()
     assert one([]) == 0 and one([(0, [1.0])]) == 0 and one([(0, [1.0]), (1, [2.0])]) == 1
+
+
+def test_short_slices_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(S, "SLICE", 100)
+    met = []
+    reach = S.slices_in_reach
+
+    def counted(queries, longest):
+        pairs = reach(queries, longest)
+        met.append((queries.count(), pairs.count()))
+        return pairs
+
+    monkeypatch.setattr(S, "slices_in_reach", counted)
+    rng = np.random.default_rng(4)
+    rows = [(i, (rng.normal(size=8) * 1.01 ** -i).tolist()) for i in range(2000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = S.top_k(S.integer_vectors(table), F.col("vec_id") % 50 == 0, k=5).collect()
+    assert sorted(map(tuple, got), key=str) == plain_top(rows, 5)
+    assert met[0] == (40, 40) and sum(kept for _, kept in met) < 0.5 * sum(all_pairs for all_pairs, _ in met)
