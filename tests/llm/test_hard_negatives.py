@@ -39,6 +39,12 @@ def test_equals_sorting_all_scores(spark, monkeypatch, size):
     assert sorted(map(tuple, mined(spark, rows, extra=True).collect()), key=str) == plain_negatives(rows, 6)
 
 
+def test_vectors_do_not_pass_through_the_driver(spark):
+    rows = [(i, [1.0, i / 100], i % 2) for i in range(100)]
+    plan = mined(spark, rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_few_or_no_rows(spark):
     assert mined(spark, []).count() == 0
     assert mined(spark, [(0, [1.0], 1)]).count() == 0
