@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenize documents and give every piece its place in a training sequence."""
+    """Tokenize documents and give every piece, with its token ids, its place in a training sequence."""
     return packing.packed_documents(docs)
 
 
