@@ -165,3 +165,33 @@ def test_typo_candidates_match_brute_force(spark):
         if near:
             want[v] = min(near)[2]
     assert got == want
+
+
+def test_subtotals_count_orders_and_customers_without_copying_lines(spark):
+    from orderlake.operators.marts import revenue_subtotals
+
+    rnd = random.Random(9)
+    rows = [
+        (dt.date(2026, rnd.randint(1, 3), 5), rnd.choice("NS"), rnd.choice(["Toys", "Home", None]), f"O{rnd.randint(0, 60)}",
+         rnd.choice(["", "", None, f"C{rnd.randint(0, 20)}"]), 2, 1)
+        for _ in range(300)
+    ]
+    silver = spark.createDataFrame(
+        rows, "order_date date, store_name string, category string, order_id string, customer_id string, quantity long, revenue int"
+    )
+    out = revenue_subtotals(silver.withColumn("revenue", F.col("revenue").cast("decimal(38,9)")))
+    want = {}
+    for n in range(4):
+        for subset in itertools.combinations(range(3), n):
+            for day, store, category, order, customer, quantity, revenue in rows:
+                values = (day.replace(day=1), store, category)
+                key = (",".join(["month", "store_name", "category"][i] for i in subset), *[values[i] if i in subset else None for i in range(3)])
+                group = want.setdefault(key, [0, 0, set(), set()])
+                group[0] += revenue
+                group[1] += quantity
+                group[2].add(order)
+                group[3] |= {customer} - {None}
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in out.collect()} == {k: (r, u, len(o), len(c)) for k, (r, u, o, c) in want.items()}
+    # Subtotals are formed from sums of each finest group, not from eight copies of every line.
+    expanded = [n for n in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in n]
+    assert expanded and not any("customer_id#" in n for n in expanded)
