@@ -6,7 +6,7 @@ import pytest
 
 from orderlake import schemas as S
 from orderlake.operators import validation as V
-from rows import AS_OF, raw_frame, raw_row, empty_silver
+from rows import AS_OF, LOAD_DATE, raw_frame, raw_row, empty_silver
 
 # (case name, changes to the base record, expected reasons, expected flags)
 CASES = [
@@ -117,3 +117,18 @@ def test_raw_row_json_keeps_nulls(spark):
     doc = json.loads(rejected[0]["raw_row"])
     assert doc["shipping_zip"] is None and doc["order_id"] == "" and len(doc) == 16
     assert doc["load_date"] == "2026-05-17"
+
+
+def test_records_are_dealt_out_once_and_frequent_ids_apart_with_the_same_reasons(spark, monkeypatch):
+    first, second = LOAD_DATE, LOAD_DATE + dt.timedelta(days=1)
+    ids = ["", None, "A1", "A1", "A1", "B2", "C3"]
+    rows = [raw_row(load, order_id=i, quantity=str(q)) for load in (first, second) for i in ids for q in (0, 1, 1)]
+    silver = V.accepted_rows(V.stage(raw_frame(spark, [raw_row(first, order_id="C3")]), None, AS_OF))
+    tagged = lambda: V.tag_blocking_reasons(raw_frame(spark, rows), silver.localCheckpoint())
+    gathered = tagged()
+    assert gathered._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2
+    want = sorted(map(str, gathered.collect()))
+    assert any("duplicate_order_id_seen_previously" in r for r in want)
+    for most in (0, 3, 6):
+        monkeypatch.setattr(V, "MAX_GATHERED", most)
+        assert sorted(map(str, tagged().collect())) == want
